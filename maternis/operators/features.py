@@ -75,7 +75,9 @@ def capped_counts(df: DataFrame, bounds: Sequence[tuple]) -> dict[str, int]:
 
 
 def apply_capping(df: DataFrame, bounds: Sequence[tuple]) -> DataFrame:
-    return df.withColumns({c: F.least(F.greatest(F.col(c), F.lit(lo)), F.lit(hi)) for c, _, lo, hi in bounds})
+    # least/greatest skip NULLs, so NULL inputs are kept NULL explicitly.
+    return df.withColumns({c: F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), F.lit(lo)), F.lit(hi)))
+                           for c, _, lo, hi in bounds})
 
 
 def fit_robust_scaling(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, float, float]]:

@@ -153,9 +153,12 @@ def checkin_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def pregnancy_calendar_on(preg: DataFrame, as_of) -> DataFrame:
     due = F.coalesce(F.col("estimated_due_date"), F.date_add("dum_start_date", GESTATION_DAYS))
     active = preg.where(F.col("status") == "ACTIVE").select("pregnancy_id", "user_id", due.alias("due_date"))
-    days = F.greatest(F.datediff(F.col("due_date"), F.lit(as_of).cast("date")), F.lit(0))
+    # greatest() skips NULLs, so a missing due date is kept NULL explicitly.
+    days = F.when(F.col("due_date").isNotNull(),
+                  F.greatest(F.datediff(F.col("due_date"), F.lit(as_of).cast("date")), F.lit(0)))
     timed = active.withColumn("days_to_birth", days.cast("int"))
-    week = F.least(F.greatest(F.floor((GESTATION_DAYS - F.col("days_to_birth")) / 7), F.lit(1)), F.lit(40))
+    week = F.when(F.col("days_to_birth").isNotNull(), F.least(
+        F.greatest(F.floor((GESTATION_DAYS - F.col("days_to_birth")) / 7), F.lit(1)), F.lit(40)))
     timed = timed.withColumn("current_week", week.cast("int"))
     return timed.withColumn("trimester", F.when(F.col("current_week") <= 13, 1).when(F.col("current_week") <= 27, 2)
                             .when(F.col("current_week").isNotNull(), 3))
