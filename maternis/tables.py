@@ -86,7 +86,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The same table as a file stream; each trigger takes a bounded number of new files."""
+    """The same table as a file stream; each trigger takes a bounded number of new files.
+
+    The path is given as a one-file glob, so a table stored as a single file and
+    a table stored as a folder of part files (``<name>.parquet/part-*``) both
+    stream: new files matching the glob are picked up by later triggers.
+    """
+    path = table_path(base_dir, name)
+    pattern = f"{path[:-1]}[{path[-1]}]"
     return (spark.readStream.schema(SCHEMAS[name])
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(table_path(base_dir, name)))
+            .parquet(pattern))
