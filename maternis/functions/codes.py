@@ -1,7 +1,10 @@
 """Column expressions for cleaning public-health codes, numbers, dates and file names.
 
 Everything here returns a ``Column`` so it stays inside whole-stage code
-generation; nothing calls Python per row.
+generation; nothing calls Python per row.  The helpers take column names and
+build one SQL expression each (a single parse on the JVM instead of dozens of
+calls per expression), which keeps plan construction cheap for jobs that use
+them on many columns.
 """
 
 from __future__ import annotations
@@ -10,100 +13,98 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def col_of(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def blank_to_null(col) -> Column:
+def blank_to_null_sql(name: str) -> str:
+    return f"CASE WHEN trim({_q(name)}) != '' THEN trim({_q(name)}) END"
+
+
+def blank_to_null(name: str) -> Column:
     """Trim spaces; an empty result becomes NULL."""
-    t = F.trim(col_of(col))
-    return F.when(t != "", t)
+    return F.expr(blank_to_null_sql(name))
 
 
-def _strip_zeros(col) -> Column:
-    return F.regexp_replace(blank_to_null(col), r"^0+", "")
+def _stripped(name: str) -> str:
+    return f"regexp_replace({blank_to_null_sql(name)}, '^0+', '')"
 
 
-def municipality_code(col) -> Column:
+def municipality_code(name: str) -> Column:
     """Normalise a municipality code to 6 digits.
 
     Trim; empty gives NULL; drop leading zeros; a 7-character rest (6 digits plus
     check digit) keeps its first 6, anything else its last 6; left-pad with '0'.
     """
-    s = _strip_zeros(col)
-    cut = F.when(F.length(s) == 7, F.substring(s, 1, 6)).otherwise(F.substring(s, -6, 6))
-    return F.lpad(cut, 6, "0")
+    s = _stripped(name)
+    return F.expr(f"lpad(CASE WHEN length({s}) = 7 THEN substring({s}, 1, 6) ELSE substring({s}, -6, 6) END, 6, '0')")
 
 
-def municipality_code_last6(col) -> Column:
+def municipality_code_last6(name: str) -> Column:
     """Legacy rule: like ``municipality_code`` but always the last 6 characters."""
-    return F.lpad(F.substring(_strip_zeros(col), -6, 6), 6, "0")
+    return F.expr(f"lpad(substring({_stripped(name)}, -6, 6), 6, '0')")
+
 
+def _safe_double_sql(text: str) -> str:
+    d = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN NOT (isnan({d}) OR abs({d}) = double('infinity')) THEN {d} END"
 
-def safe_double(col) -> Column:
+
+def safe_double(name: str) -> Column:
     """Text or number to double; unparsable, NaN and infinities give NULL."""
-    d = col_of(col).try_cast("double")
-    return F.when(~(F.isnan(d) | (F.abs(d) == float("inf"))), d)
+    return F.expr(_safe_double_sql(_q(name)))
 
 
-def decimal_comma_double(col) -> Column:
+def decimal_comma_double(name: str) -> Column:
     """Trim, decimal comma to point, then ``safe_double``."""
-    return safe_double(F.regexp_replace(F.trim(col_of(col)), ",", "."))
+    return F.expr(_safe_double_sql(f"regexp_replace(trim({_q(name)}), ',', '.')"))
 
 
-def safe_int_truncated(col, to: str = "int") -> Column:
+def safe_int_truncated(name: str, to: str = "int") -> Column:
     """Parse as a number and truncate toward zero; unparsable gives NULL ('01' → 1, ' 7' → 7)."""
-    return safe_double(F.trim(col_of(col))).try_cast("long").try_cast(to)
+    return F.expr(f"try_cast(try_cast({_safe_double_sql(f'trim({_q(name)})')} AS BIGINT) AS {to})")
 
 
-def _date_from_parts(y: Column, m: Column, d: Column) -> Column:
-    dt = F.concat_ws("-", y, m, d).try_cast("date")
-    return F.when(F.year(dt).between(1900, 2100), dt)
+def _date_sql(y: str, m: str, d: str) -> str:
+    dt = f"try_cast(concat_ws('-', {y}, {m}, {d}) AS DATE)"
+    return f"CASE WHEN year({dt}) BETWEEN 1900 AND 2100 THEN {dt} END"
 
 
-def parse_mixed_date(col) -> Column:
+def parse_mixed_date(name: str) -> Column:
     """A date written as ``yyyyMMdd`` or, failing that, ``ddMMyyyy``.
 
     A string that is not 8 digits, or that is no valid calendar date with a year
     from 1900 to 2100 in either reading, gives NULL.
     """
-    s = col_of(col)
-    first = _date_from_parts(F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))
-    second = _date_from_parts(F.substring(s, 5, 4), F.substring(s, 3, 2), F.substring(s, 1, 2))
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.coalesce(first, second))
+    s = _q(name)
+    first = _date_sql(f"substring({s}, 1, 4)", f"substring({s}, 5, 2)", f"substring({s}, 7, 2)")
+    second = _date_sql(f"substring({s}, 5, 4)", f"substring({s}, 3, 2)", f"substring({s}, 1, 2)")
+    return F.expr(f"CASE WHEN {s} RLIKE '^[0-9]{{8}}$' THEN coalesce({first}, {second}) END")
 
 
 # File-name grammar of each landed system; groups capture the attributes in name order.
 FILE_PATTERNS = {
-    "procedures": r"^SIA_PRENATAL_([A-Za-z]{2})_([0-9]{4})_([0-9]{2})\.parquet$",
-    "notifications": r"^SINAN_([A-Z]{4})_([0-9]{4})\.parquet$",
-    "maternal_deaths": r"^SIM_MATERNO_([A-Za-z]{2})_([0-9]{4})\.parquet$",
-    "facilities": r"^CNES_([A-Z]{2})_([A-Za-z]{2})_([0-9]{4})_([0-9]{2})\.parquet$",
-    "nutrition_visits": r"^sisvan_gestante_([0-9]{4})\.parquet$",
-    "nutrition_csv": r"^sisvan_estado_nutricional_([0-9]{4})\.csv$",
+    "procedures": "^SIA_PRENATAL_([A-Za-z]{2})_([0-9]{4})_([0-9]{2})[.]parquet$",
+    "notifications": "^SINAN_([A-Z]{4})_([0-9]{4})[.]parquet$",
+    "maternal_deaths": "^SIM_MATERNO_([A-Za-z]{2})_([0-9]{4})[.]parquet$",
+    "facilities": "^CNES_([A-Z]{2})_([A-Za-z]{2})_([0-9]{4})_([0-9]{2})[.]parquet$",
+    "nutrition_visits": "^sisvan_gestante_([0-9]{4})[.]parquet$",
+    "nutrition_csv": "^sisvan_estado_nutricional_([0-9]{4})[.]csv$",
 }
 
 
-def file_parses(system: str, col="source_file") -> Column:
-    return col_of(col).rlike(FILE_PATTERNS[system])
+def file_parses(system: str, name: str = "source_file") -> Column:
+    return F.expr(f"coalesce({_q(name)} RLIKE '{FILE_PATTERNS[system]}', false)")
 
 
-def file_part(system: str, group: int, col="source_file") -> Column:
+def file_part(system: str, group: int, name: str = "source_file") -> Column:
     """Capture ``group`` of the system's file-name pattern (NULL when the name does not parse)."""
-    c = col_of(col)
-    pattern = FILE_PATTERNS[system]
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
-
-
-def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0) -> Column:
-    """Great-circle distance between two points given in degrees."""
-    la1, lo1, la2, lo2 = (F.radians(col_of(x)) for x in (lat1, lon1, lat2, lon2))
-    a = F.pow(F.sin((la2 - la1) / 2), 2) + F.cos(la1) * F.cos(la2) * F.pow(F.sin((lo2 - lo1) / 2), 2)
-    return 2 * radius_km * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    p = FILE_PATTERNS[system]
+    return F.expr(f"CASE WHEN {_q(name)} RLIKE '{p}' THEN regexp_extract({_q(name)}, '{p}', {group}) END")
 
 
-def significance_stars(p) -> Column:
+def significance_stars(name: str) -> Column:
     """'***' below 0.001, '**' below 0.01, '*' below 0.05, else 'ns'."""
-    p = col_of(p)
-    return (F.when(p < 0.001, "***").when(p < 0.01, "**").when(p < 0.05, "*")
-            .when(p.isNotNull(), "ns"))
+    p = _q(name)
+    return F.expr(f"CASE WHEN {p} < 0.001 THEN '***' WHEN {p} < 0.01 THEN '**' WHEN {p} < 0.05 THEN '*' "
+                  f"WHEN {p} IS NOT NULL THEN 'ns' END")

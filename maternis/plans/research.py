@@ -13,6 +13,7 @@ iterative minimum-label propagation with lineage cuts.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,7 @@ VARIANCE_KEPT = 0.90
 RESTARTS = 20
 SCAN_RESTARTS = 3
 MAX_ITER = 300
+PARALLEL_FITS = 8
 MICRO_CLUSTERS = 256
 DBSCAN_MIN_POINTS = 5
 DBSCAN_NOISE_RULE = 0.15
@@ -109,21 +111,32 @@ def component_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return project(matrix, fit_projection(matrix)).persist()
 
 
-def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter: int = MAX_ITER):
-    """Best of ``restarts`` k-means|| fits (lowest inertia)."""
-    data = pts.withColumn("features", array_to_vector("vec"))
-    best = None
-    for r in range(restarts):
+def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter: int = MAX_ITER,
+                parallelism: int = PARALLEL_FITS):
+    """Best of ``restarts`` k-means|| fits (lowest inertia) as ``(centres, inertia, seed)``.
+
+    The input is vectorised and persisted once; restarts are independent
+    Spark jobs submitted from a small thread pool, so they share the cluster
+    instead of queueing one after another.
+    """
+    data = pts.select("id", array_to_vector("vec").alias("features")).persist()
+
+    def one(r: int):
         model = KMeans(k=k, seed=seed + r, maxIter=max_iter, initMode="k-means||").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost, seed + r)
-    return best
+        return np.array(model.clusterCenters()), model.summary.trainingCost, seed + r
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
+        fits = list(pool.map(one, range(restarts)))
+    data.unpersist()
+    return min(fits, key=lambda f: (f[1], f[2]))
 
 
-def labelled(pts: DataFrame, model) -> DataFrame:
-    return model.transform(pts.withColumn("features", array_to_vector("vec"))).select(
-        "id", "vec", F.col("prediction").alias("label"))
+def labelled(pts: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Nearest centre of every point (ties to the lower index), as SQL over the small centre table."""
+    dist = [F.aggregate(F.zip_with("vec", F.array(*[F.lit(float(x)) for x in c]), lambda a, b: (a - b) * (a - b)),
+                        F.lit(0.0), lambda acc, x: acc + x) for c in centres]
+    best = F.array_min(F.array(*[F.struct(dd.alias("d"), F.lit(i).alias("i")) for i, dd in enumerate(dist)]))
+    return pts.select("id", "vec", best["i"].alias("label"))
 
 
 def indices_row(pts: DataFrame, with_silhouette: bool = True) -> dict:
@@ -138,11 +151,11 @@ def indices_row(pts: DataFrame, with_silhouette: bool = True) -> dict:
 def fit_care_profile_model(spark: SparkSession, base_dir: str, k: int = 3, restarts: int = RESTARTS) -> DataFrame:
     """Production model: components to 90 % variance, then the best of ``restarts`` k-means fits."""
     pts = component_points(spark, base_dir)
-    model, cost, seed = kmeans_best(pts, k, restarts)
-    sizes = labelled(pts, model).groupBy("label").agg(F.count("*").alias("size")).collect()
+    centres, cost, seed = kmeans_best(pts, k, restarts)
+    sizes = labelled(pts, centres).groupBy("label").agg(F.count("*").alias("size")).collect()
     size = {r["label"]: r["size"] for r in sizes}
     rows = [(i, int(size.get(i, 0)), [float(x) for x in c], float(cost), seed)
-            for i, c in enumerate(model.clusterCenters())]
+            for i, c in enumerate(centres)]
     return spark.createDataFrame(rows, "cluster int, size bigint, center array<double>, inertia double, seed int")
 
 
@@ -152,8 +165,8 @@ def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
     pts = component_points(spark, base_dir)
     rows, prev = [], None
     for k in range(k_min, k_max + 1):
-        model, cost, _ = kmeans_best(pts, k, restarts)
-        v = indices_row(labelled(pts, model).persist())
+        centres, _, _ = kmeans_best(pts, k, restarts)
+        v = indices_row(labelled(pts, centres).persist())
         drop = None if prev is None else 100.0 * (prev - v["inertia"]) / prev
         rows.append((k, v["inertia"], v["silhouette"], v["calinski_harabasz"], v["davies_bouldin"], drop))
         prev = v["inertia"]
@@ -232,10 +245,9 @@ def ward_microcluster_partition(spark: SparkSession, base_dir: str, micro: int =
     pts = component_points(spark, base_dir)
     n = pts.count()
     m = int(min(micro, n))
-    model, _, _ = kmeans_best(pts, m, 1, max_iter=50)
-    assigned = labelled(pts, model).withColumnRenamed("label", "micro")
+    centres, _, _ = kmeans_best(pts, m, 1, max_iter=50)
+    assigned = labelled(pts, centres).withColumnRenamed("label", "micro")
     sizes = {r["micro"]: r["n"] for r in assigned.groupBy("micro").agg(F.count("*").alias("n")).collect()}
-    centres = np.array(model.clusterCenters())
     weights = np.array([sizes.get(i, 0) for i in range(len(centres))], dtype=float)
     live = [i for i in range(len(centres)) if weights[i] > 0]
     merges = ward_merges(centres[live], weights[live])
@@ -346,17 +358,17 @@ def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, r
     """Fit on 90 %, assign the 10 %, compare indices per set and agreement after label alignment."""
     from maternis.functions.stats import adjusted_rand_index
     pts = component_points(spark, base_dir)
-    full_model, _, _ = kmeans_best(pts, k, restarts)
-    full = labelled(pts, full_model).persist()
+    full_centres, _, _ = kmeans_best(pts, k, restarts)
+    full = labelled(pts, full_centres).persist()
     split = stratified_split(full, "label", ["id"], seed).select("id", "in_test")
     train_pts = pts.join(split.where(~F.col("in_test")), "id", "left_semi")
     test_pts = pts.join(split.where("in_test"), "id", "left_semi")
-    train_model, _, _ = kmeans_best(train_pts, k, restarts)
-    mapping = _align(np.array(full_model.clusterCenters()), np.array(train_model.clusterCenters()))
+    train_centres, _, _ = kmeans_best(train_pts, k, restarts)
+    mapping = _align(full_centres, train_centres)
     remap = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     rows = []
     for name, subset in (("full", pts), ("train", train_pts), ("test", test_pts)):
-        lab = labelled(subset, train_model).withColumn("label", remap[F.col("label")]).persist()
+        lab = labelled(subset, train_centres).withColumn("label", remap[F.col("label")]).persist()
         v = indices_row(lab)
         joined = lab.select("id", F.col("label").alias("a")).join(full.select("id", F.col("label").alias("b")), "id")
         cells = joined.groupBy("a", "b").count().collect()
@@ -374,8 +386,8 @@ def seed_stability(spark: SparkSession, base_dir: str, k: int = 3, seeds: int =
     pts = component_points(spark, base_dir)
     values = {"inertia": [], "calinski_harabasz": [], "davies_bouldin": []}
     for s in range(seeds):
-        model, _, _ = kmeans_best(pts, k, 1, seed=1000 + s)
-        v = indices_row(labelled(pts, model), with_silhouette=False)
+        centres, _, _ = kmeans_best(pts, k, 1, seed=1000 + s)
+        v = indices_row(labelled(pts, centres), with_silhouette=False)
         for key in values:
             values[key].append(v[key])
     rows = []
@@ -394,8 +406,8 @@ def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: in
     values = {"inertia": [], "calinski_harabasz": [], "davies_bouldin": []}
     for draw in range(draws):
         sub = select_smallest(pts, [], ["id"], 500 + draw, wanted).where("selected").drop("selected")
-        model, _, _ = kmeans_best(sub, k, 1)
-        v = indices_row(labelled(sub, model), with_silhouette=False)
+        centres, _, _ = kmeans_best(sub, k, 1)
+        v = indices_row(labelled(sub, centres), with_silhouette=False)
         for key in values:
             values[key].append(v[key])
     rows = [(key, float(np.percentile(xs, 2.5)), float(np.percentile(xs, 97.5)), len(xs)) for key, xs in values.items()]
@@ -407,8 +419,8 @@ def model_comparison(spark: SparkSession, base_dir: str, restarts: int = 5) -> D
     pts = component_points(spark, base_dir)
     rows = []
     for k in (3, 4):
-        model, _, _ = kmeans_best(pts, k, restarts)
-        v = indices_row(labelled(pts, model).persist())
+        centres, _, _ = kmeans_best(pts, k, restarts)
+        v = indices_row(labelled(pts, centres).persist())
         rows.append(("kmeans", k, v["silhouette"], v["calinski_harabasz"], v["davies_bouldin"]))
         gmm = GaussianMixture(k=k, seed=3, maxIter=100).fit(pts.withColumn("features", array_to_vector("vec")))
         lab = gmm.transform(pts.withColumn("features", array_to_vector("vec"))).select(
@@ -434,7 +446,7 @@ def centroid_label_alignment(spark: SparkSession, base_dir: str, restarts: int =
     m3a, _, _ = kmeans_best(pts, 3, restarts, seed=1)
     m3b, _, _ = kmeans_best(pts, 3, restarts, seed=101)
     m4, _, _ = kmeans_best(pts, 4, restarts, seed=1)
-    mapping = _align(np.array(m3a.clusterCenters()), np.array(m3b.clusterCenters()))
+    mapping = _align(m3a, m3b)
     remap = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     a = labelled(pts, m3a).select("id", F.col("label").alias("from_label"))
     b = labelled(pts, m3b).select("id", remap[F.col("label")].alias("to_label"))
