@@ -131,6 +131,12 @@ def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter:
     return min(fits, key=lambda f: (f[1], f[2]))
 
 
+def in_parallel(fn, items, parallelism: int = PARALLEL_FITS) -> list:
+    """Run independent Spark jobs (fits, index computations) concurrently from a thread pool."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def labelled(pts: DataFrame, centres: np.ndarray) -> DataFrame:
     """Nearest centre of every point (ties to the lower index), as SQL over the small centre table."""
     dist = [F.aggregate(F.zip_with("vec", F.array(*[F.lit(float(x)) for x in c]), lambda a, b: (a - b) * (a - b)),
@@ -189,12 +195,18 @@ def gap_statistic(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
             F.col("id"), F.array(*[F.lit(box[f"lo{i}"]) + F.rand(seed * 1000 + b * 31 + i) *
                                     F.lit(box[f"hi{i}"] - box[f"lo{i}"]) for i in range(d)]).alias("vec")).persist()
         refs.append(ref)
+    def log_w(job: tuple[int, int]) -> float:
+        k, b = job
+        data = pts if b < 0 else refs[b]
+        return math.log(kmeans_best(data, k, 1, parallelism=1)[1])
+
+    jobs = [(k, b) for k in range(k_min, k_max + 1) for b in range(-1, references)]
+    logs = dict(zip(jobs, in_parallel(log_w, jobs)))
     rows = []
     for k in range(k_min, k_max + 1):
-        _, w, _ = kmeans_best(pts, k, 1)
-        logs = [math.log(kmeans_best(ref, k, 1)[1]) for ref in refs]
-        gap = float(np.mean(logs) - math.log(w))
-        s = float(np.std(logs) * math.sqrt(1 + 1.0 / references))
+        ref_logs = [logs[(k, b)] for b in range(references)]
+        gap = float(np.mean(ref_logs) - logs[(k, -1)])
+        s = float(np.std(ref_logs) * math.sqrt(1 + 1.0 / references))
         rows.append((k, gap, s))
     choice = next((k for (k, g, _), (_, g1, s1) in zip(rows, rows[1:]) if g >= g1 - s1), max(rows, key=lambda r: r[1])[0])
     for ref in refs:
@@ -384,12 +396,12 @@ def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, r
 def seed_stability(spark: SparkSession, base_dir: str, k: int = 3, seeds: int = 20) -> DataFrame:
     """Indices over refits with ``seeds`` seeds: mean, population deviation, pass when below 0.005."""
     pts = component_points(spark, base_dir)
-    values = {"inertia": [], "calinski_harabasz": [], "davies_bouldin": []}
-    for s in range(seeds):
-        centres, _, _ = kmeans_best(pts, k, 1, seed=1000 + s)
-        v = indices_row(labelled(pts, centres), with_silhouette=False)
-        for key in values:
-            values[key].append(v[key])
+    def one(s: int) -> dict:
+        centres, _, _ = kmeans_best(pts, k, 1, seed=1000 + s, parallelism=1)
+        return indices_row(labelled(pts, centres), with_silhouette=False)
+
+    fits = in_parallel(one, list(range(seeds)))
+    values = {key: [f[key] for f in fits] for key in ("inertia", "calinski_harabasz", "davies_bouldin")}
     rows = []
     for key, xs in values.items():
         arr = np.array(xs, dtype=float)
@@ -403,13 +415,13 @@ def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: in
     pts = component_points(spark, base_dir)
     n = pts.count()
     wanted = spark.range(1).select(F.lit(int(round(share * n))).cast("bigint").alias("m"))
-    values = {"inertia": [], "calinski_harabasz": [], "davies_bouldin": []}
-    for draw in range(draws):
+    def one(draw: int) -> dict:
         sub = select_smallest(pts, [], ["id"], 500 + draw, wanted).where("selected").drop("selected")
-        centres, _, _ = kmeans_best(sub, k, 1)
-        v = indices_row(labelled(sub, centres), with_silhouette=False)
-        for key in values:
-            values[key].append(v[key])
+        centres, _, _ = kmeans_best(sub, k, 1, parallelism=1)
+        return indices_row(labelled(sub, centres), with_silhouette=False)
+
+    fits = in_parallel(one, list(range(draws)))
+    values = {key: [f[key] for f in fits] for key in ("inertia", "calinski_harabasz", "davies_bouldin")}
     rows = [(key, float(np.percentile(xs, 2.5)), float(np.percentile(xs, 97.5)), len(xs)) for key, xs in values.items()]
     return spark.createDataFrame(rows, "metric string, p2_5 double, p97_5 double, draws int")
 
