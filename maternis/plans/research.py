@@ -81,8 +81,8 @@ def fit_projection(matrix: DataFrame, variance_kept: float = VARIANCE_KEPT) -> P
     return Projection(cols, means, vectors, values, kept)
 
 
-def project(matrix: DataFrame, proj: Projection) -> DataFrame:
-    """Centred scores on the kept components, as an ``array<double>`` column ``vec``."""
+def projection_column(proj: Projection):
+    """Centred scores on the kept components as one ``array<double>`` expression."""
     scores = []
     for j in range(proj.kept):
         expr = F.lit(0.0)
@@ -91,7 +91,12 @@ def project(matrix: DataFrame, proj: Projection) -> DataFrame:
             if w != 0.0:
                 expr = expr + (F.col(c) - F.lit(float(proj.means[i]))) * F.lit(w)
         scores.append(expr)
-    return matrix.select("source", "row_id", "id", F.array(*scores).alias("vec"))
+    return F.array(*scores)
+
+
+def project(matrix: DataFrame, proj: Projection) -> DataFrame:
+    """Model rows as ``(source, row_id, id, vec)`` with ``vec`` their component scores."""
+    return matrix.select("source", "row_id", "id", projection_column(proj).alias("vec"))
 
 
 def pca_explained_variance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,12 +142,16 @@ def in_parallel(fn, items, parallelism: int = PARALLEL_FITS) -> list:
         return list(pool.map(fn, items))
 
 
-def labelled(pts: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Nearest centre of every point (ties to the lower index), as SQL over the small centre table."""
-    dist = [F.aggregate(F.zip_with("vec", F.array(*[F.lit(float(x)) for x in c]), lambda a, b: (a - b) * (a - b)),
+def nearest_index(centres: np.ndarray, vec: str = "vec"):
+    """Index of the nearest centre (ties to the lower index) as an expression over the small centre set."""
+    dist = [F.aggregate(F.zip_with(vec, F.array(*[F.lit(float(x)) for x in c]), lambda a, b: (a - b) * (a - b)),
                         F.lit(0.0), lambda acc, x: acc + x) for c in centres]
-    best = F.array_min(F.array(*[F.struct(dd.alias("d"), F.lit(i).alias("i")) for i, dd in enumerate(dist)]))
-    return pts.select("id", "vec", best["i"].alias("label"))
+    return F.array_min(F.array(*[F.struct(dd.alias("d"), F.lit(i).alias("i")) for i, dd in enumerate(dist)]))["i"]
+
+
+def labelled(pts: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Points ``(id, vec)`` with the index of their nearest centre as ``label``."""
+    return pts.select("id", "vec", nearest_index(centres).alias("label"))
 
 
 def indices_row(pts: DataFrame, with_silhouette: bool = True) -> dict:
