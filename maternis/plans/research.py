@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -61,23 +62,40 @@ def matrix_columns(matrix: DataFrame) -> list[str]:
     return [c for c in matrix.columns if c not in ("source", "row_id", "id")]
 
 
+def covariance(matrix: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Means and sample covariance of ``cols``: one pass for means, one for centred Gram sums.
+
+    Each partition returns its d × d sum of centred outer products (one small
+    row per partition); the driver adds these partial sums.
+    """
+    d = len(cols)
+    first = matrix.agg(F.count("*").alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    n = first["n"]
+    means = np.array([first[f"m{i}"] or 0.0 for i in range(d)])
+
+    def gram(batches):
+        total = np.zeros((d, d))
+        for pdf in batches:
+            if len(pdf):
+                x = pdf[cols].to_numpy(dtype=float) - means
+                total += x.T @ x
+        yield pd.DataFrame({"g": [total.ravel().tolist()]})
+
+    parts = matrix.select(*cols).mapInPandas(gram, "g array<double>").collect()
+    g = np.sum([np.array(r["g"]) for r in parts], axis=0).reshape(d, d) if parts else np.zeros((d, d))
+    return means, g / max(n - 1, 1), n
+
+
 def fit_projection(matrix: DataFrame, variance_kept: float = VARIANCE_KEPT) -> Projection:
-    """Eigen-decomposition of the sample covariance, from one pass of pairwise ``covar_samp``."""
+    """Eigen-decomposition of the sample covariance; keeps the fewest components above ``variance_kept``."""
     cols = matrix_columns(matrix)
     d = len(cols)
-    aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_samp(cols[i], cols[j]).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
-    row = matrix.agg(*aggs).first()
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
+    means, cov, _ = covariance(matrix, cols)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     values, vectors = np.clip(values[order], 0.0, None), vectors[:, order]
     cumulative = np.cumsum(values) / values.sum() if values.sum() > 0 else np.ones(d)
     kept = int(np.argmax(cumulative > variance_kept) + 1) if np.any(cumulative > variance_kept) else d
-    means = np.array([row[f"m{i}"] for i in range(d)])
     return Projection(cols, means, vectors, values, kept)
 
 
@@ -124,7 +142,9 @@ def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter:
     Spark jobs submitted from a small thread pool, so they share the cluster
     instead of queueing one after another.
     """
-    data = pts.select("id", array_to_vector("vec").alias("features")).persist()
+    # Iterative input: balanced over the session's cores (small inputs arrive in few partitions).
+    parts = pts.sparkSession.sparkContext.defaultParallelism
+    data = pts.select("id", array_to_vector("vec").alias("features")).repartition(parts).persist()
 
     def one(r: int):
         model = KMeans(k=k, seed=seed + r, maxIter=max_iter, initMode="k-means||").fit(data)
