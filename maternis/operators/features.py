@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maternis.operators.quantiles import exact_quantiles, modes
+from maternis.operators.quantiles import exact_quantiles, modes_from_counts, quantiles_from_counts, value_counts_long
 
 
 def null_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
@@ -28,8 +28,10 @@ def _param_rows(long: DataFrame) -> dict[str, float]:
 def fit_imputation(df: DataFrame, median_cols: Sequence[str], mode_cols: Sequence[str],
                    zero_cols: Sequence[str]) -> list[tuple[str, str, float | None, int]]:
     """``(feature, method, value, missing)`` per column; no non-NULL value gives value None."""
-    medians = _param_rows(exact_quantiles(df, [], median_cols, [0.5]))
-    mode_values = _param_rows(modes(df, [], mode_cols))
+    counts = value_counts_long(df, [], list(median_cols) + list(mode_cols)).persist()
+    medians = _param_rows(quantiles_from_counts(counts.where(F.col("feature").isin(*median_cols)), ["feature"], [0.5]))
+    mode_values = _param_rows(modes_from_counts(counts.where(F.col("feature").isin(*mode_cols)), ["feature"]))
+    counts.unpersist()
     missing = null_counts(df, list(median_cols) + list(mode_cols) + list(zero_cols))
     rows = [(c, "median", medians.get(c), missing[c]) for c in median_cols]
     rows += [(c, "mode", mode_values.get(c), missing[c]) for c in mode_cols]

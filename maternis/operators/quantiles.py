@@ -31,24 +31,21 @@ def value_counts_long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequ
 
 
 def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``lo_rank``/``hi_rank`` (0-based, inclusive) and ``n`` to per-value counts."""
-    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("cum", F.sum("cnt").over(w))
-    totals = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
-    return ranked.join(totals, list(keys)).select(
-        *keys, "value", "cnt", "n",
-        (F.col("cum") - F.col("cnt")).alias("lo_rank"), (F.col("cum") - 1).alias("hi_rank"))
+    """Add ``lo_rank``/``hi_rank`` (0-based, inclusive) and ``n`` to per-value counts.
 
+    Both windows share one partitioning, so Spark evaluates them after a single exchange.
+    """
+    by_key = Window.partitionBy(*keys)
+    running = by_key.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumns({"cum": F.sum("cnt").over(running), "n": F.sum("cnt").over(by_key)})
+    return ranked.select(*keys, "value", "cnt", "n", (F.col("cum") - F.col("cnt")).alias("lo_rank"),
+                         (F.col("cum") - 1).alias("hi_rank"))
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
-                    probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles with linear interpolation at position (n−1)·p over non-NULL values.
 
-    Returns ``(group..., feature, prob, value, n)``; a (group, feature) without
-    values has no rows.  Matches ``percentile`` / ``quantile_cont``.
-    """
-    keys = list(group_cols) + ["feature"]
-    ranked = ranked_values(value_counts_long(df, group_cols, value_cols), keys)
+def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles from per-value counts ``(keys..., value, cnt)``: ``(keys..., prob, value, n)``."""
+    keys = list(keys)
+    ranked = ranked_values(counts, keys)
     ps = F.array(*[F.lit(float(p)) for p in probs])
     with_p = ranked.select("*", F.explode(ps).alias("prob"))
     pos = (F.col("n") - 1) * F.col("prob")
@@ -66,6 +63,17 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_cols: Sequen
     return picked.select(*keys, "prob", value.alias("value"), "n")
 
 
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
+                    probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles with linear interpolation at position (n−1)·p over non-NULL values.
+
+    Returns ``(group..., feature, prob, value, n)``; a (group, feature) without
+    values has no rows.  Matches ``percentile`` / ``quantile_cont``.
+    """
+    keys = list(group_cols) + ["feature"]
+    return quantiles_from_counts(value_counts_long(df, group_cols, value_cols), keys, probs)
+
+
 def quantile_columns(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
                      probs: dict[str, float]) -> DataFrame:
     """Wide form: one row per (group..., feature) with one column per named probability."""
@@ -76,9 +84,12 @@ def quantile_columns(df: DataFrame, group_cols: Sequence[str], value_cols: Seque
     ])
 
 
+def modes_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Most frequent value per key from per-value counts; the smallest value wins ties."""
+    return counts.groupBy(*keys).agg(F.max_by("value", F.struct(F.col("cnt"), -F.col("value"))).alias("value"))
+
+
 def modes(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Most frequent non-NULL value per (group..., feature); the smallest value wins ties."""
     keys = list(group_cols) + ["feature"]
-    counts = value_counts_long(df, group_cols, value_cols)
-    best = counts.groupBy(*keys).agg(F.max_by("value", F.struct(F.col("cnt"), -F.col("value"))).alias("value"))
-    return best
+    return modes_from_counts(value_counts_long(df, group_cols, value_cols), keys)
