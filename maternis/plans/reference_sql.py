@@ -16,7 +16,13 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    """The statement of ``name``; ``{{other}}`` includes another statement (used as a CTE body)."""
+    text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    for other in names():
+        marker = "{{" + other + "}}"
+        if marker in text:
+            text = text.replace(marker, statement(other))
+    return text
 
 
 def all_statements() -> dict[str, str]:
