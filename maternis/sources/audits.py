@@ -16,6 +16,7 @@ from maternis.plans.reports import HOSPITAL_UNIT_TYPES
 from maternis.sources.landing import land_facilities
 from maternis.tables import LANDED_SYSTEMS, read_table
 
+WRITE_SALT = 4
 DUPLICATE_AUDIT_SYSTEMS = ("procedures", "notifications", "maternal_deaths", "facilities", "nutrition_visits")
 # Raw municipality code columns of each source table.
 MUNICIPALITY_COLUMNS = {
@@ -122,11 +123,14 @@ def write_compacted_facilities(spark: SparkSession, raw: DataFrame, out_dir: str
     summary = compaction_summary(fresh.withColumnsRenamed({"grupo": "file_group", "estado": "file_state",
                                                            "ano": "file_year"})).cache()
     summary.count()
-    (fresh.repartition("grupo", "estado", "ano").write.mode("append").option("compression", "snappy")
+    # A salt spreads a dominant (group, state, year) over a few writer tasks (a few files in its folder).
+    salted = fresh.repartition("grupo", "estado", "ano", F.pmod(F.xxhash64("row_id"), F.lit(WRITE_SALT)))
+    (salted.write.mode("append").option("compression", "snappy")
      .partitionBy("grupo", "estado", "ano").parquet(out_dir))
     if csv_dir is not None:
-        first = fresh.columns[0]
-        (fresh.withColumnRenamed(first, "\ufeff" + first).repartition("grupo", "estado", "ano").write.mode("append")
+        # The BOM goes before the first written header name (partition columns are not written).
+        first = next(c for c in salted.columns if c not in ("grupo", "estado", "ano"))
+        (salted.withColumnRenamed(first, "\ufeff" + first).write.mode("append")
          .option("header", True).option("encoding", "UTF-8").partitionBy("grupo", "estado", "ano").csv(csv_dir))
     return summary
 

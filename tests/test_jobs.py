@@ -103,3 +103,18 @@ def test_registration_first_email_wins(spark):
     got = {r.submission_id: (r.accepted, r.reason, r.conflict_user_id) for r in app.registration_decisions(df).collect()}
     assert got == {1: (True, None, None), 2: (False, "email_taken", "u1"), 3: (False, "missing_email", None),
                    4: (True, None, None)}
+
+
+def test_compaction_skips_existing_and_marks_csv(spark, sf001):
+    import glob
+
+    from maternis.sources import audits
+    folder = tempfile.mkdtemp(prefix="maternis-compact-")
+    raw = read_table(spark, sf001, "facilities")
+    first = audits.write_compacted_facilities(spark, raw, f"{folder}/pq", f"{folder}/csv")
+    again = audits.write_compacted_facilities(spark, raw, f"{folder}/pq", f"{folder}/csv")
+    assert first.count() > 0 and again.count() == 0
+    assert spark.read.parquet(f"{folder}/pq").count() == first.agg(F.sum("rows")).first()[0]
+    sample = sorted(glob.glob(f"{folder}/csv/*/*/*/*.csv"))[0]
+    with open(sample, encoding="utf-8") as fh:
+        assert fh.read(1) == "﻿"
