@@ -117,4 +117,4 @@ def test_compaction_skips_existing_and_marks_csv(spark, sf001):
     assert spark.read.parquet(f"{folder}/pq").count() == first.agg(F.sum("rows")).first()[0]
     sample = sorted(glob.glob(f"{folder}/csv/*/*/*/*.csv"))[0]
     with open(sample, encoding="utf-8") as fh:
-        assert fh.read(1) == "﻿"
+        assert fh.read(1) == "\ufeff"
