@@ -198,10 +198,15 @@ def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
                   restarts: int = SCAN_RESTARTS) -> DataFrame:
     """Inertia, silhouette, Calinski-Harabasz, Davies-Bouldin and elbow drop for K = 2..10."""
     pts = component_points(spark, base_dir)
+
+    def one(k: int) -> dict:
+        centres, _, _ = kmeans_best(pts, k, restarts, parallelism=2)
+        return indices_row(labelled(pts, centres).persist())
+
+    ks = list(range(k_min, k_max + 1))
+    results = in_parallel(one, ks, parallelism=4)
     rows, prev = [], None
-    for k in range(k_min, k_max + 1):
-        centres, _, _ = kmeans_best(pts, k, restarts)
-        v = indices_row(labelled(pts, centres).persist())
+    for k, v in zip(ks, results):
         drop = None if prev is None else 100.0 * (prev - v["inertia"]) / prev
         rows.append((k, v["inertia"], v["silhouette"], v["calinski_harabasz"], v["davies_bouldin"], drop))
         prev = v["inertia"]
