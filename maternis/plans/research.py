@@ -35,6 +35,7 @@ RESTARTS = 20
 SCAN_RESTARTS = 3
 MAX_ITER = 300
 PARALLEL_FITS = 8
+ROWS_PER_FIT_PARTITION = 20_000
 MICRO_CLUSTERS = 256
 DBSCAN_MIN_POINTS = 5
 DBSCAN_NOISE_RULE = 0.15
@@ -142,8 +143,10 @@ def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter:
     Spark jobs submitted from a small thread pool, so they share the cluster
     instead of queueing one after another.
     """
-    # Iterative input: balanced over the session's cores (small inputs arrive in few partitions).
-    parts = pts.sparkSession.sparkContext.defaultParallelism
+    # Iterative input sized by rows: every iteration is a job over these partitions, so tiny
+    # partitions cost scheduling time while huge inputs still spread over all cores.
+    cores = pts.sparkSession.sparkContext.defaultParallelism
+    parts = min(max(2, math.ceil(pts.count() / ROWS_PER_FIT_PARTITION)), 3 * cores)
     data = pts.select("id", array_to_vector("vec").alias("features")).repartition(parts).persist()
 
     def one(r: int):
