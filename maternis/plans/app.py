@@ -234,3 +234,28 @@ def build_scoring_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     profiles = merge_profiles(spark, base_dir)
     locations = user_locations(profiles, read_table(spark, base_dir, "zip_directory"))
     return scoring_payloads(checkins(spark, base_dir), pregnancies(spark, base_dir), profiles, locations)
+
+
+# ---------------------------------------------------------------- writes
+
+def insert_accepted_users(spark: SparkSession, base_dir: str, users_path: str, rejected_path: str) -> int:
+    """Insert accepted accounts (once per user) and replace the table of rejected registrations."""
+    from maternis.sources.sinks import append_new_keys, replace_table
+    decisions = register_users(spark, base_dir)
+    replace_table(decisions.where(~F.col("accepted")), rejected_path)
+    return append_new_keys(decisions.where("accepted").select("user_id", "email", "submission_id"), users_path,
+                           ["user_id"])
+
+
+def append_new_pregnancies(spark: SparkSession, base_dir: str, pregnancies_path: str) -> int:
+    """Append the pregnancies created for requesting users; a rerun appends nothing."""
+    from maternis.sources.sinks import append_new_keys
+    return append_new_keys(ensure_active_pregnancy(spark, base_dir), pregnancies_path, ["user_id"])
+
+
+def write_locations(spark: SparkSession, base_dir: str, locations_path: str, rejected_path: str) -> int:
+    """Found locations (one per user) go to the location table; malformed and unknown codes are reported."""
+    from maternis.sources.sinks import append_new_keys, replace_table
+    located = resolve_user_locations(spark, base_dir)
+    replace_table(located.where(F.col("status") != "found"), rejected_path)
+    return append_new_keys(located.where(F.col("status") == "found"), locations_path, ["user_id"])

@@ -116,3 +116,35 @@ def unparsed_files(raw: DataFrame, parses) -> DataFrame:
     """Files skipped because their names do not parse, with their row counts."""
     return raw.where(~parses).groupBy("source_file").agg(F.count("*").alias("rows"))
 
+
+
+def register_without_loading(spark: SparkSession, staging_root: str, system: str, raw: DataFrame) -> DataFrame:
+    """Record the landed files of ``system`` as loaded without staging them (files already loaded elsewhere)."""
+    known = registered_files(spark, staging_root, system).select("source_file")
+    pending = raw.select("source_file").distinct().join(known, "source_file", "left_anti").cache()
+    now = int(time.time() * 1000)
+    if pending.count():
+        _append_events(spark, staging_root, pending.select(
+            F.lit(system).alias("system"), "source_file", F.lit(None).cast("string").alias("batch"),
+            F.lit("loaded").alias("event"), F.lit(now).cast("bigint").alias("at_ms")))
+    return pending
+
+
+def load_plan(spark: SparkSession, staging_root: str, landed: dict[str, DataFrame],
+              always_reset: tuple[str, ...] = ()) -> DataFrame:
+    """Which systems a load run takes: those with landed files and nothing staged, plus those always reset.
+
+    Returns ``(system, files, staged_files, action)`` with action 'reset_and_load', 'load' or 'skip'.
+    """
+    rows = []
+    for system, raw in landed.items():
+        files = raw.select("source_file").distinct().count()
+        staged = registered_files(spark, staging_root, system).count()
+        if system in always_reset:
+            action = "reset_and_load"
+        elif files > 0 and staged == 0:
+            action = "load"
+        else:
+            action = "skip"
+        rows.append((system, files, staged, action))
+    return spark.createDataFrame(rows, "system string, files bigint, staged_files bigint, action string")

@@ -118,3 +118,28 @@ def test_compaction_skips_existing_and_marks_csv(spark, sf001):
     sample = sorted(glob.glob(f"{folder}/csv/*/*/*/*.csv"))[0]
     with open(sample, encoding="utf-8") as fh:
         assert fh.read(1) == "\ufeff"
+
+
+def test_insert_only_writes_are_idempotent(spark, sf001):
+    from maternis.plans import app as app_jobs
+    folder = tempfile.mkdtemp(prefix="maternis-app-")
+    first = app_jobs.insert_accepted_users(spark, sf001, f"{folder}/users", f"{folder}/rejected")
+    assert first > 0
+    assert app_jobs.insert_accepted_users(spark, sf001, f"{folder}/users", f"{folder}/rejected") == 0
+    assert app_jobs.append_new_pregnancies(spark, sf001, f"{folder}/pregnancies") > 0
+    assert app_jobs.append_new_pregnancies(spark, sf001, f"{folder}/pregnancies") == 0
+    found = app_jobs.write_locations(spark, sf001, f"{folder}/locations", f"{folder}/bad_zip")
+    assert found == spark.read.parquet(f"{folder}/locations").select("user_id").distinct().count()
+
+
+def test_sync_and_load_plan(spark, sf001):
+    root = tempfile.mkdtemp(prefix="maternis-sync-")
+    deaths = read_table(spark, sf001, "maternal_deaths")
+    plan = {r.system: r.action for r in staging.load_plan(spark, root, {"maternal_deaths": deaths}).collect()}
+    assert plan == {"maternal_deaths": "load"}
+    synced = staging.register_without_loading(spark, root, "maternal_deaths", deaths).count()
+    assert synced == deaths.select("source_file").distinct().count()
+    plan = {r.system: r.action for r in staging.load_plan(spark, root, {"maternal_deaths": deaths}).collect()}
+    assert plan == {"maternal_deaths": "skip"}
+    typed = landing.land_maternal_deaths(deaths)
+    assert staging.load_system(spark, "maternal_deaths", deaths, typed, root).count() == 0
