@@ -12,6 +12,7 @@ iterative minimum-label propagation with lineage cuts.
 
 from __future__ import annotations
 
+import functools
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -130,9 +131,29 @@ def pca_explained_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "component int, variance double, ratio double, cumulative double, kept boolean")
 
 
+_CACHED: list[DataFrame] = []
+
+
 def component_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Component scores of every model row, cached for the job that asked (see ``releases_cache``)."""
     matrix = model_matrix(spark, base_dir).persist()
-    return project(matrix, fit_projection(matrix)).persist()
+    pts = project(matrix, fit_projection(matrix)).persist()
+    _CACHED.extend([matrix, pts])
+    return pts
+
+
+def releases_cache(job):
+    """Unpersist the component data a research job cached once it has returned its result."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        start = len(_CACHED)
+        try:
+            return job(*args, **kwargs)
+        finally:
+            for df in _CACHED[start:]:
+                df.unpersist()
+            del _CACHED[start:]
+    return run
 
 
 def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter: int = MAX_ITER,
@@ -186,6 +207,7 @@ def indices_row(pts: DataFrame, with_silhouette: bool = True) -> dict:
     return v
 
 
+@releases_cache
 def fit_care_profile_model(spark: SparkSession, base_dir: str, k: int = 3, restarts: int = RESTARTS) -> DataFrame:
     """Production model: components to 90 % variance, then the best of ``restarts`` k-means fits."""
     pts = component_points(spark, base_dir)
@@ -197,6 +219,7 @@ def fit_care_profile_model(spark: SparkSession, base_dir: str, k: int = 3, resta
     return spark.createDataFrame(rows, "cluster int, size bigint, center array<double>, inertia double, seed int")
 
 
+@releases_cache
 def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10,
                   restarts: int = SCAN_RESTARTS) -> DataFrame:
     """Inertia, silhouette, Calinski-Harabasz, Davies-Bouldin and elbow drop for K = 2..10."""
@@ -217,6 +240,7 @@ def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
                                        "davies_bouldin double, inertia_drop_pct double")
 
 
+@releases_cache
 def gap_statistic(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 8, references: int = 10,
                   seed: int = 7) -> DataFrame:
     """Gap(K) against uniform reference sets in the bounding box, with the look-ahead choice of K."""
@@ -289,6 +313,7 @@ def cut_tree(n_leaves: int, merges: list, k: int) -> dict[int, int]:
     return {i: index[root(i)] for i in range(n_leaves)}
 
 
+@releases_cache
 def ward_microcluster_partition(spark: SparkSession, base_dir: str, micro: int = MICRO_CLUSTERS) -> DataFrame:
     """Ward partitions at K=3 and K=4 over weighted micro-clusters, propagated to every row."""
     pts = component_points(spark, base_dir)
@@ -307,9 +332,10 @@ def ward_microcluster_partition(spark: SparkSession, base_dir: str, micro: int =
     threshold_k3 = (heights[-3] + heights[-2]) / 2 if len(heights) >= 3 else None
     threshold_k4 = (heights[-4] + heights[-3]) / 2 if len(heights) >= 4 else None
     labels = assigned.join(F.broadcast(mapping), "micro").join(pts.select("id", "source", "row_id"), "id")
+    ensure_checkpoint_dir(spark)
     return labels.select("source", "row_id", "micro", "ward_k3", "ward_k4",
                          F.lit(threshold_k3).alias("cut_height_k3"), F.lit(threshold_k4).alias("cut_height_k4"),
-                         F.lit(heights[-1] if heights else None).alias("max_merge_height"))
+                         F.lit(heights[-1] if heights else None).alias("max_merge_height")).checkpoint()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_PROPAGATION_ROUNDS) -> DataFrame:
@@ -335,6 +361,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     return labels
 
 
+@releases_cache
 def dbscan_density_clusters(spark: SparkSession, base_dir: str, min_points: int = DBSCAN_MIN_POINTS,
                             quantile: float = 0.05) -> DataFrame:
     """DBSCAN over components: radius from fifth-neighbour distances, cores, components, borders, noise."""
@@ -355,9 +382,11 @@ def dbscan_density_clusters(spark: SparkSession, base_dir: str, min_points: int
     noise_share = labels.agg(F.avg(F.col("comp").isNull().cast("double"))).first()[0]
     return labels.select("source", "row_id", F.coalesce(F.col("comp"), F.lit(-1)).alias("cluster"),
                          F.lit(eps).alias("eps"), F.lit(noise_share).alias("noise_share"),
-                         F.lit(noise_share is not None and noise_share < DBSCAN_NOISE_RULE).alias("structure_confirmed"))
+                         F.lit(noise_share is not None and noise_share < DBSCAN_NOISE_RULE).alias("structure_confirmed")
+                         ).checkpoint()
 
 
+@releases_cache
 def gaussian_mixture_sweep(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 8,
                            restarts: int = 2, seed: int = 11) -> DataFrame:
     """Full-covariance mixtures for K = 2..8: log-likelihood, BIC, AIC, mean memberships and entropy."""
@@ -402,6 +431,7 @@ def _align(reference: np.ndarray, other: np.ndarray) -> dict[int, int]:
     return mapping
 
 
+@releases_cache
 def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, restarts: int = 5,
                                seed: int = 42) -> DataFrame:
     """Fit on 90 %, assign the 10 %, compare indices per set and agreement after label alignment."""
@@ -430,6 +460,7 @@ def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, r
                                        "davies_bouldin double, inertia double, ari_vs_full double")
 
 
+@releases_cache
 def seed_stability(spark: SparkSession, base_dir: str, k: int = 3, seeds: int = 20) -> DataFrame:
     """Indices over refits with ``seeds`` seeds: mean, population deviation, pass when below 0.005."""
     pts = component_points(spark, base_dir)
@@ -447,6 +478,7 @@ def seed_stability(spark: SparkSession, base_dir: str, k: int = 3, seeds: int =
     return spark.createDataFrame(rows, "metric string, mean double, std_pop double, relative_std double, stable boolean")
 
 
+@releases_cache
 def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: int = 30, share: float = 0.9) -> DataFrame:
     """2.5 and 97.5 percentiles of indices over ``draws`` refits on 90 % subsamples without replacement."""
     pts = component_points(spark, base_dir)
@@ -463,6 +495,7 @@ def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: in
     return spark.createDataFrame(rows, "metric string, p2_5 double, p97_5 double, draws int")
 
 
+@releases_cache
 def model_comparison(spark: SparkSession, base_dir: str, restarts: int = 5) -> DataFrame:
     """K-means and Gaussian-mixture metrics at K=3 and K=4, ranked, with the majority choice of K."""
     pts = component_points(spark, base_dir)
@@ -489,6 +522,7 @@ def model_comparison(spark: SparkSession, base_dir: str, restarts: int = 5) -> D
         (F.col("k") == chosen).alias("majority_choice"))
 
 
+@releases_cache
 def centroid_label_alignment(spark: SparkSession, base_dir: str, restarts: int = 5) -> DataFrame:
     """Confusion counts and row shares between aligned fits, and the K=3 → K=4 migration table."""
     pts = component_points(spark, base_dir)
