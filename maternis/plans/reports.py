@@ -103,8 +103,9 @@ def nutrition_by_trimester(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("ds_st_nutricional").alias("estado_nutricional"),
     ).agg(
         F.count("*").alias("n"),
-        F.round(F.avg("nu_imc"), 2).alias("imc_medio"),
-        F.round(F.avg("nu_peso"), 1).alias("peso_medio_kg"),
+        # Means of the exact decimal values, so half-up rounding sees 27.795 rather than its binary neighbour.
+        F.round(F.avg(F.col("nu_imc").cast("decimal(20,6)")), 2).cast("double").alias("imc_medio"),
+        F.round(F.avg(F.col("nu_peso").cast("decimal(20,6)")), 1).cast("double").alias("peso_medio_kg"),
     )
 
 
