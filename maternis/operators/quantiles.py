@@ -42,10 +42,12 @@ def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
                          (F.col("cum") - 1).alias("hi_rank"))
 
 
-def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles from per-value counts ``(keys..., value, cnt)``: ``(keys..., prob, value, n)``."""
-    keys = list(keys)
-    ranked = ranked_values(counts, keys)
+WINDOW_VALUE_LIMIT = 2_000_000   # distinct values of one key ranked in a single window task
+VALUE_BUCKETS = 1024
+
+
+def _pick(ranked: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
+    """From rows with ``value, lo_rank, hi_rank, n`` pick the interpolated order statistics per prob."""
     ps = F.array(*[F.lit(float(p)) for p in probs])
     with_p = ranked.select("*", F.explode(ps).alias("prob"))
     pos = (F.col("n") - 1) * F.col("prob")
@@ -63,6 +65,51 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequenc
     return picked.select(*keys, "prob", value.alias("value"), "n")
 
 
+def _bucketed_ranks(counts: DataFrame, keys: list[str], probs: Sequence[float], buckets: int) -> DataFrame:
+    """Ranks of only the values in the value buckets that hold the wanted order statistics.
+
+    Bucket boundaries are approximate quantiles of each key's distinct values
+    (any monotone split is exact here); bucket offsets come from a table of at
+    most ``buckets`` rows per key, and each ranking window covers one bucket.
+    """
+    grid = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*keys).agg(F.percentile_approx("value", grid, 10 * buckets).alias("_bounds"))
+    tagged = counts.join(bounds, keys).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("value")))).drop("_bounds")
+    per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.sum("cnt").alias("_bcnt"))
+    w = Window.partitionBy(*keys).orderBy("_bucket")
+    offsets = per_bucket.withColumns({
+        "_off": F.coalesce(F.sum("_bcnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "n": F.sum("_bcnt").over(Window.partitionBy(*keys)),
+    })
+    ps = F.array(*[F.lit(float(p)) for p in probs])
+    targets = offsets.select("*", F.explode(ps).alias("_p")).withColumn("_pos", (F.col("n") - 1) * F.col("_p"))
+    needed = targets.where(
+        ((F.floor("_pos") >= F.col("_off")) & (F.floor("_pos") < F.col("_off") + F.col("_bcnt")))
+        | ((F.ceil("_pos") >= F.col("_off")) & (F.ceil("_pos") < F.col("_off") + F.col("_bcnt")))
+    ).select(*keys, "_bucket", "_off", "n").dropDuplicates(keys + ["_bucket"])
+    inside = tagged.join(needed, keys + ["_bucket"])
+    running = Window.partitionBy(*keys, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("_cum", F.sum("cnt").over(running) + F.col("_off"))
+    return ranked.select(*keys, "value", "cnt", "n", (F.col("_cum") - F.col("cnt")).alias("lo_rank"),
+                         (F.col("_cum") - 1).alias("hi_rank"))
+
+
+def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float],
+                          window_limit: int = WINDOW_VALUE_LIMIT, buckets: int = VALUE_BUCKETS) -> DataFrame:
+    """Exact quantiles from per-value counts ``(keys..., value, cnt)``: ``(keys..., prob, value, n)``.
+
+    A key with at most ``window_limit`` distinct values is ranked in one
+    window; above that (checked with one small aggregate) ranking runs per
+    value bucket, so no task holds a whole high-cardinality column.
+    """
+    keys = list(keys)
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest <= window_limit:
+        return _pick(ranked_values(counts, keys), keys, probs)
+    return _pick(_bucketed_ranks(counts, keys, probs, buckets), keys, probs)
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
                     probs: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation at position (n−1)·p over non-NULL values.

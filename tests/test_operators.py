@@ -109,3 +109,17 @@ def test_distribution_tails_and_agreement():
     t = np.array([[20, 5, 1], [2, 30, 4], [1, 3, 25]])
     assert abs(adjusted_rand_index(t) - adjusted_rand_index(t[:, [2, 0, 1]])) < 1e-12
     assert abs(adjusted_mutual_information(t) - adjusted_mutual_information(t.T)) < 1e-12
+
+
+def test_bucketed_quantiles_match_numpy(spark):
+    from maternis.operators.quantiles import quantiles_from_counts, value_counts_long
+    rng = np.random.default_rng(8)
+    values = np.concatenate([rng.normal(0, 1, 700), np.full(60, 0.25), rng.exponential(3, 240)])
+    pdf = pd.DataFrame({"g": rng.integers(0, 2, len(values)), "x": values})
+    counts = value_counts_long(spark.createDataFrame(pdf), ["g"], ["x"])
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = quantiles_from_counts(counts, ["g", "feature"], probs, window_limit=0, buckets=8).collect()
+    assert len(got) == 2 * len(probs)
+    for r in got:
+        xs = pdf[pdf.g == r.g].x.to_numpy()
+        assert abs(r.value - np.percentile(xs, 100 * r.prob)) < 1e-9
