@@ -147,7 +147,8 @@ def nearest_obstetric_facility(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = latest_facility_rows(read_table(spark, base_dir, "facilities"))
     located = latest.where(F.col("co_latitude").isNotNull() & F.col("co_longitude").isNotNull()).select(
         "cnes", F.array(F.col("co_latitude").cast("double"), F.col("co_longitude").cast("double")).alias("vec"),
-        (F.col("raw_unit_type").isin(*HOSPITAL_UNIT_TYPES) & F.coalesce(F.col("qt_leito_obs") > 0, F.lit(False)))
+        # A NULL unit type or bed count means "not obstetric", never unknown.
+        F.coalesce(F.col("raw_unit_type").isin(*HOSPITAL_UNIT_TYPES) & (F.col("qt_leito_obs") > 0), F.lit(False))
         .alias("obstetric"))
     # Numeric ids for the pairwise operator: the facility code is a digit string.
     keyed = located.withColumn("id", F.xxhash64("cnes"))
