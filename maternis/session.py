@@ -9,6 +9,7 @@ session has none (local runs and tests).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -39,11 +40,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only when unset."""
+    """Return the session's checkpoint folder.
+
+    Only a session that runs on one machine gets a private folder when the
+    setting is missing; on a cluster other machines could not see it.
+    """
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="maternis-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
