@@ -236,8 +236,10 @@ def with_bytes(runs: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """``key``, ``start`` and ``end`` of stretches of bytes that occur elsewhere; they may overlap."""
     runs = runs_of(texts)
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")) \
-        .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"))
+    # written before the join, so that Spark can split the runs of a very common anchor
+    shared = work_table(runs.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+        .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "shared-anchors")
     candidates = work_table(runs.join(shared, "anchor"), "repeated-anchors")
     stretch = ["key", F.col("first").alias("start"), (F.col("first") + F.col("count") - 1 + LENGTH).alias("end")]
     mixed_runs = candidates.where("differ")

@@ -79,12 +79,15 @@ def piece_model(file_name: str) -> Tokenizer:
     return Tokenizer.from_str(json.dumps(definition))
 
 
-def packed(values: list[int]) -> bytes:
-    return zlib.compress(np.asarray(values, "<i4").tobytes(), 1)
+def packed(values: np.ndarray | list[int]) -> bytes:
+    """Compressed differences of 32-bit integers, byte by byte: small steps take about one byte."""
+    steps = np.diff(np.asarray(values, "<i4"), prepend=np.int32(0)).astype("<i4")
+    return zlib.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), "<i4")
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<i4").ravel(), dtype="<i4")
 
 
 def as_blocks(docs: DataFrame, file_name: str) -> DataFrame:
@@ -105,6 +108,8 @@ def as_blocks(docs: DataFrame, file_name: str) -> DataFrame:
                 held.append(len(found))
                 at += [index.setdefault(word, len(index)) for word in found]
                 times += found.values()
+            order = np.lexsort((at, np.repeat(np.arange(len(held)), held)))  # each document's words in block order
+            at, times = np.array(at, "<i4")[order], np.array(times, "<i4")[order]
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([uuid.uuid4().hex]), "doc_ids": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
                 "sizes": pa.array([sizes], pa.list_(pa.int64())), "specials": pa.array([packed(specials)]),
