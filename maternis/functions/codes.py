@@ -108,3 +108,17 @@ def significance_stars(name: str) -> Column:
     p = _q(name)
     return F.expr(f"CASE WHEN {p} < 0.001 THEN '***' WHEN {p} < 0.01 THEN '**' WHEN {p} < 0.05 THEN '*' "
                   f"WHEN {p} IS NOT NULL THEN 'ns' END")
+
+
+def whole_json(column: str) -> Column:
+    """The text if it is one JSON value and nothing else, otherwise NULL.
+
+    Spark's parsers stop at the end of the first value; text after it breaks the value
+    that is put around it here.
+    """
+    text = F.col(column)
+    around = [F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"b":'), text, F.lit("}"))]
+    sound = F.try_parse_json(text).isNotNull()
+    for outer in around:
+        sound = sound & F.try_parse_json(outer).isNotNull()
+    return F.when(sound, text)

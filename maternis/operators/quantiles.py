@@ -30,19 +30,6 @@ def value_counts_long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequ
         F.count("*").alias("cnt"))
 
 
-def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``lo_rank``/``hi_rank`` (0-based, inclusive) and ``n`` to per-value counts.
-
-    Both windows share one partitioning, so Spark evaluates them after a single exchange.
-    """
-    by_key = Window.partitionBy(*keys)
-    running = by_key.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumns({"cum": F.sum("cnt").over(running), "n": F.sum("cnt").over(by_key)})
-    return ranked.select(*keys, "value", "cnt", "n", (F.col("cum") - F.col("cnt")).alias("lo_rank"),
-                         (F.col("cum") - 1).alias("hi_rank"))
-
-
-WINDOW_VALUE_LIMIT = 2_000_000   # distinct values of one key ranked in a single window task
 VALUE_BUCKETS = 1024
 
 
@@ -96,17 +83,12 @@ def _bucketed_ranks(counts: DataFrame, keys: list[str], probs: Sequence[float],
 
 
 def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                          window_limit: int = WINDOW_VALUE_LIMIT, buckets: int = VALUE_BUCKETS) -> DataFrame:
+                          buckets: int = VALUE_BUCKETS) -> DataFrame:
     """Exact quantiles from per-value counts ``(keys..., value, cnt)``: ``(keys..., prob, value, n)``.
 
-    A key with at most ``window_limit`` distinct values is ranked in one
-    window; above that (checked with one small aggregate) ranking runs per
-    value bucket, so no task holds a whole high-cardinality column.
+    Values are ranked inside buckets, so no task holds all values of a key.
     """
     keys = list(keys)
-    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest <= window_limit:
-        return _pick(ranked_values(counts, keys), keys, probs)
     return _pick(_bucketed_ranks(counts, keys, probs, buckets), keys, probs)
 
 

@@ -126,10 +126,10 @@ def orphan_records_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def checkin_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check-ins of each known pregnancy numbered from the newest."""
-    owned = checkins(spark, base_dir).join(pregnancies(spark, base_dir).select("pregnancy_id", "user_id"),
-                                           "pregnancy_id")
-    numbered = sequence_numbers(owned, ["pregnancy_id"], "response_date", "checkin_id", descending=True)
-    return numbered.select("pregnancy_id", "seq", "checkin_id", "user_id", "response_date", "current_weight",
+    # numbered before the join, whose partitioning would bring a pregnancy's rows into one task
+    numbered = sequence_numbers(checkins(spark, base_dir), ["pregnancy_id"], "response_date", "checkin_id", descending=True)
+    owned = numbered.join(pregnancies(spark, base_dir).select("pregnancy_id", "user_id"), "pregnancy_id")
+    return owned.select("pregnancy_id", "seq", "checkin_id", "user_id", "response_date", "current_weight",
                            "cluster_id", "risk_level", F.col("cluster_id").isNotNull().alias("classified"))
 
 
@@ -188,9 +188,9 @@ def pregnancy_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return preg.join(latest_classification(checkins(spark, base_dir)), "pregnancy_id", "left")
 
 
-def new_pregnancy_id(user_id) -> F.Column:
-    """A stable identifier for the pregnancy created on a user's behalf (UUID layout, name-based)."""
-    h = F.md5(F.concat(F.lit("auto-pregnancy:"), user_id))
+def new_pregnancy_id(user_id, earlier) -> F.Column:
+    """A stable identifier (UUID layout, name-based) for the pregnancy created after ``earlier`` ones of a user."""
+    h = F.md5(F.concat(F.lit("auto-pregnancy:"), user_id, F.lit(":"), earlier.cast("string")))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("5"), F.substring(h, 14, 3)),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
@@ -201,11 +201,10 @@ def ensure_active_pregnancy(spark: SparkSession, base_dir: str) -> DataFrame:
     preg = pregnancies(spark, base_dir)
     active = preg.where(F.col("status") == "ACTIVE").select("user_id")
     users = requests.groupBy("user_id").agg(F.min("published_at").alias("first_request_at"))
-    needing = users.join(active, "user_id", "left_anti")
-    created = needing.select("user_id", new_pregnancy_id(F.col("user_id")).alias("pregnancy_id"),
-                             F.lit("ACTIVE").alias("status"), "first_request_at")
-    return created.join(preg.select("pregnancy_id"), "pregnancy_id", "left_anti") \
-        .select("user_id", "pregnancy_id", "status", "first_request_at")
+    earlier = preg.groupBy("user_id").agg(F.count("*").alias("earlier"))
+    needing = users.join(active, "user_id", "left_anti").join(earlier, "user_id", "left")
+    new_id = new_pregnancy_id(F.col("user_id"), F.coalesce("earlier", F.lit(0)))
+    return needing.select("user_id", new_id.alias("pregnancy_id"), F.lit("ACTIVE").alias("status"), "first_request_at")
 
 
 def scoring_payloads(checkin_rows: DataFrame, preg: DataFrame, profiles: DataFrame,
@@ -250,7 +249,7 @@ def insert_accepted_users(spark: SparkSession, base_dir: str, users_path: str, r
 def append_new_pregnancies(spark: SparkSession, base_dir: str, pregnancies_path: str) -> int:
     """Append the pregnancies created for requesting users; a rerun appends nothing."""
     from maternis.sources.sinks import append_new_keys
-    return append_new_keys(ensure_active_pregnancy(spark, base_dir), pregnancies_path, ["user_id"])
+    return append_new_keys(ensure_active_pregnancy(spark, base_dir), pregnancies_path, ["pregnancy_id"])
 
 
 def write_locations(spark: SparkSession, base_dir: str, locations_path: str, rejected_path: str) -> int:

@@ -20,15 +20,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from maternis.operators.components import connected_components
 from maternis.operators.pairwise import nearest, pairs_within
 from maternis.operators.quantiles import exact_quantiles
 from maternis.operators.sampling import select_smallest, stratified_split
 from maternis.plans.matrix import apply_matrix_model, fitted_features
-from maternis.plans.vectors import silhouette_of, validity_of
+from maternis.plans.vectors import validity_of
 from maternis.session import ensure_checkpoint_dir
 
 VARIANCE_KEPT = 0.90
@@ -40,7 +42,7 @@ ROWS_PER_FIT_PARTITION = 20_000
 MICRO_CLUSTERS = 256
 DBSCAN_MIN_POINTS = 5
 DBSCAN_NOISE_RULE = 0.15
-MAX_PROPAGATION_ROUNDS = 50
+STABLE_DEVIATION = 0.005
 
 
 @dataclass
@@ -198,13 +200,15 @@ def labelled(pts: DataFrame, centres: np.ndarray) -> DataFrame:
     return pts.select("id", "vec", nearest_index(centres).alias("label"))
 
 
-def indices_row(pts: DataFrame, with_silhouette: bool = True) -> dict:
+def squared_silhouette(pts: DataFrame) -> float:
+    """Mean silhouette over squared distances: exact for all rows from sums per cluster, in linear time."""
+    rows = pts.select(array_to_vector("vec").alias("features"), F.col("label").cast("double").alias("label"))
+    return ClusteringEvaluator(predictionCol="label", metricName="silhouette", distanceMeasure="squaredEuclidean").evaluate(rows)
+
+
+def indices_row(pts: DataFrame) -> dict:
     v = validity_of(pts)
-    if with_silhouette and v["k"] >= 2:
-        v["silhouette"] = silhouette_of(pts).agg(F.avg("s")).first()[0]
-    else:
-        v["silhouette"] = None
-    return v
+    return v | {"silhouette": squared_silhouette(pts) if v["k"] >= 2 else None}
 
 
 @releases_cache
@@ -338,29 +342,6 @@ def ward_microcluster_partition(spark: SparkSession, base_dir: str, micro: int =
                          F.lit(heights[-1] if heights else None).alias("max_merge_height")).checkpoint()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_PROPAGATION_ROUNDS) -> DataFrame:
-    """Smallest vertex id of each vertex's component, by repeated minimum-label propagation.
-
-    Labels are checkpointed every round (reliable checkpoint under the
-    session's checkpoint folder) so lineage stays short and a lost executor
-    recomputes one round only.
-    """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    labels = vertices.select("id", F.col("id").alias("comp"))
-    both = edges.select("id", "neighbour_id").unionByName(
-        edges.select(F.col("neighbour_id").alias("id"), F.col("id").alias("neighbour_id")))
-    for _ in range(max_rounds):
-        incoming = both.join(labels.withColumnRenamed("id", "neighbour_id"), "neighbour_id") \
-            .groupBy("id").agg(F.min("comp").alias("offer"))
-        updated = labels.join(incoming, "id", "left").select(
-            "id", F.least(F.col("comp"), F.coalesce("offer", F.col("comp"))).alias("comp")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("comp", "old"), "id").where(F.col("comp") != F.col("old")).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 @releases_cache
 def dbscan_density_clusters(spark: SparkSession, base_dir: str, min_points: int = DBSCAN_MIN_POINTS,
                             quantile: float = 0.05) -> DataFrame:
@@ -374,7 +355,8 @@ def dbscan_density_clusters(spark: SparkSession, base_dir: str, min_points: int
     core = degree.where(F.col("neighbours") >= min_points).select("id")
     core_edges = edges.join(core, "id", "left_semi").join(core.withColumnRenamed("id", "neighbour_id"),
                                                           "neighbour_id", "left_semi")
-    comps = connected_components(core, core_edges)
+    reached = connected_components(core_edges.select("id", "neighbour_id")).withColumnRenamed("node", "id")
+    comps = core.join(reached, "id", "left").select("id", F.coalesce("component", "id").alias("comp"))
     border = edges.join(core, "id", "left_anti").join(comps.withColumnRenamed("id", "neighbour_id"), "neighbour_id") \
         .groupBy("id").agg(F.min("comp").alias("comp"))
     assigned = comps.unionByName(border)
@@ -461,21 +443,22 @@ def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, r
 
 
 @releases_cache
-def seed_stability(spark: SparkSession, base_dir: str, k: int = 3, seeds: int = 20) -> DataFrame:
-    """Indices over refits with ``seeds`` seeds: mean, population deviation, pass when below 0.005."""
+def seed_stability(spark: SparkSession, base_dir: str, ks: tuple[int, ...] = (3, 4), seeds: int = 20) -> DataFrame:
+    """Indices over refits with ``seeds`` seeds: mean and population deviation, stable when that is below 0.005."""
     pts = component_points(spark, base_dir)
-    def one(s: int) -> dict:
-        centres, _, _ = kmeans_best(pts, k, 1, seed=1000 + s, parallelism=1)
-        return indices_row(labelled(pts, centres), with_silhouette=False)
 
-    fits = in_parallel(one, list(range(seeds)))
-    values = {key: [f[key] for f in fits] for key in ("inertia", "calinski_harabasz", "davies_bouldin")}
+    def one(fit: tuple[int, int]) -> dict:
+        centres, _, _ = kmeans_best(pts, fit[0], 1, seed=1000 + fit[1], parallelism=1)
+        return indices_row(labelled(pts, centres))
+
     rows = []
-    for key, xs in values.items():
-        arr = np.array(xs, dtype=float)
-        rel = float(arr.std() / abs(arr.mean())) if arr.mean() else None
-        rows.append((key, float(arr.mean()), float(arr.std()), rel, rel is not None and rel < 0.005))
-    return spark.createDataFrame(rows, "metric string, mean double, std_pop double, relative_std double, stable boolean")
+    for k in ks:
+        fits = in_parallel(one, [(k, s) for s in range(seeds)])
+        for key in ("silhouette", "inertia", "calinski_harabasz", "davies_bouldin"):
+            values = np.array([f[key] for f in fits if f[key] is not None], dtype=float)
+            if len(values):
+                rows.append((k, key, float(values.mean()), float(values.std()), bool(values.std() < STABLE_DEVIATION)))
+    return spark.createDataFrame(rows, "k int, metric string, mean double, std_pop double, stable boolean")
 
 
 @releases_cache
@@ -487,11 +470,12 @@ def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: in
     def one(draw: int) -> dict:
         sub = select_smallest(pts, [], ["id"], 500 + draw, wanted).where("selected").drop("selected")
         centres, _, _ = kmeans_best(sub, k, 1, parallelism=1)
-        return indices_row(labelled(sub, centres), with_silhouette=False)
+        return indices_row(labelled(sub, centres))
 
     fits = in_parallel(one, list(range(draws)))
-    values = {key: [f[key] for f in fits] for key in ("inertia", "calinski_harabasz", "davies_bouldin")}
-    rows = [(key, float(np.percentile(xs, 2.5)), float(np.percentile(xs, 97.5)), len(xs)) for key, xs in values.items()]
+    values = {key: [f[key] for f in fits if f[key] is not None]
+              for key in ("silhouette", "inertia", "calinski_harabasz", "davies_bouldin")}
+    rows = [(key, float(np.percentile(xs, 2.5)), float(np.percentile(xs, 97.5)), len(xs)) for key, xs in values.items() if xs]
     return spark.createDataFrame(rows, "metric string, p2_5 double, p97_5 double, draws int")
 
 

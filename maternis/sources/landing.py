@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maternis.functions.codes import (
+    whole_json,
     blank_to_null,
     decimal_comma_double,
     file_part,
@@ -105,8 +106,8 @@ def land_facilities(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         file_part("facilities", 3).cast("smallint").alias("ano"),
         file_part("facilities", 4).cast("smallint").alias("file_month"),
         "cnes",
-        F.get_json_object("dado_raw", "$.CODUFMUN").alias("raw_municipality"),
-        F.get_json_object("dado_raw", "$.TP_UNID").alias("raw_unit_type"),
+        F.get_json_object(whole_json("dado_raw"), "$.CODUFMUN").alias("raw_municipality"),
+        F.get_json_object(whole_json("dado_raw"), "$.TP_UNID").alias("raw_unit_type"),
         "qt_leito_obs",
         *keep,
     )

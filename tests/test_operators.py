@@ -118,7 +118,7 @@ def test_bucketed_quantiles_match_numpy(spark):
     pdf = pd.DataFrame({"g": rng.integers(0, 2, len(values)), "x": values})
     counts = value_counts_long(spark.createDataFrame(pdf), ["g"], ["x"])
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = quantiles_from_counts(counts, ["g", "feature"], probs, window_limit=0, buckets=8).collect()
+    got = quantiles_from_counts(counts, ["g", "feature"], probs, buckets=8).collect()
     assert len(got) == 2 * len(probs)
     for r in got:
         xs = pdf[pdf.g == r.g].x.to_numpy()
