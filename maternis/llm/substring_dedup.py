@@ -190,8 +190,9 @@ def sort_runs(runs: DataFrame) -> DataFrame:
         many = np.array([r["slices"] > 1 for r in rows])[row]
         if many.any():
             at = np.flatnonzero(many)
-            hashes, one = np.unique(mixed(sorter.hashes.of(starts[at], LENGTH)).view(np.int64), return_index=True)
-            for h, i in zip(hashes.tolist(), at[one].tolist()):
+            hashes = mixed(sorter.hashes.of(starts[at], LENGTH))
+            _, one = np.unique(hashes ^ mixed(bucket[row[at]].astype(np.uint64) + np.uint64(1)), return_index=True)
+            for h, i in zip(hashes[one].view(np.int64).tolist(), at[one].tolist()):  # once for each slice
                 r, place = rows[row[i]], rows[row[i]]["first"] + int(within[i])
                 settled = twice[i] or r["copies"] > 1
                 out.append((None if settled else r["key"], place, place + LENGTH, h))
