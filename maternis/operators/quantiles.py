@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from maternis.session import ensure_checkpoint_dir
+
 
 def to_long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Unpivot ``value_cols`` to ``(group..., feature, value)`` as doubles, NULLs dropped."""
@@ -89,7 +91,9 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequenc
     Values are ranked inside buckets, so no task holds all values of a key.
     """
     keys = list(keys)
-    return _pick(_bucketed_ranks(counts, keys, probs, buckets), keys, probs)
+    ensure_checkpoint_dir(counts.sparkSession)
+    counted = counts.checkpoint()  # read several times below; what leads to the counts runs once
+    return _pick(_bucketed_ranks(counted, keys, probs, buckets), keys, probs)
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
