@@ -10,9 +10,9 @@ order statistics survive.  Work per task is bounded by the number of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maternis.session import ensure_checkpoint_dir
@@ -33,13 +33,19 @@ def value_counts_long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequ
 
 
 VALUE_BUCKETS = 1024
+# Zero-based, possibly fractional place of a share of ``n`` ordered values.
+Place = Callable[[Column, Column], Column]
 
 
-def _pick(ranked: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
+def interpolated_place(n: Column, prob: Column) -> Column:
+    return (n - 1) * prob
+
+
+def _pick(ranked: DataFrame, keys: list[str], probs: Sequence[float], place: Place) -> DataFrame:
     """From rows with ``value, lo_rank, hi_rank, n`` pick the interpolated order statistics per prob."""
     ps = F.array(*[F.lit(float(p)) for p in probs])
     with_p = ranked.select("*", F.explode(ps).alias("prob"))
-    pos = (F.col("n") - 1) * F.col("prob")
+    pos = place(F.col("n"), F.col("prob"))
     with_p = with_p.withColumns({"lo": F.floor(pos), "hi": F.ceil(pos), "frac": pos - F.floor(pos)})
     covers_lo = (F.col("lo") >= F.col("lo_rank")) & (F.col("lo") <= F.col("hi_rank"))
     covers_hi = (F.col("hi") >= F.col("lo_rank")) & (F.col("hi") <= F.col("hi_rank"))
@@ -54,7 +60,8 @@ def _pick(ranked: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFra
     return picked.select(*keys, "prob", value.alias("value"), "n")
 
 
-def _bucketed_ranks(counts: DataFrame, keys: list[str], probs: Sequence[float], buckets: int) -> DataFrame:
+def _bucketed_ranks(counts: DataFrame, keys: list[str], probs: Sequence[float], buckets: int,
+                    place: Place) -> DataFrame:
     """Ranks of only the values in the value buckets that hold the wanted order statistics.
 
     Bucket boundaries are approximate quantiles of each key's distinct values
@@ -72,7 +79,7 @@ def _bucketed_ranks(counts: DataFrame, keys: list[str], probs: Sequence[float],
         "n": F.sum("_bcnt").over(Window.partitionBy(*keys)),
     })
     ps = F.array(*[F.lit(float(p)) for p in probs])
-    targets = offsets.select("*", F.explode(ps).alias("_p")).withColumn("_pos", (F.col("n") - 1) * F.col("_p"))
+    targets = offsets.select("*", F.explode(ps).alias("_p")).withColumn("_pos", place(F.col("n"), F.col("_p")))
     needed = targets.where(
         ((F.floor("_pos") >= F.col("_off")) & (F.floor("_pos") < F.col("_off") + F.col("_bcnt")))
         | ((F.ceil("_pos") >= F.col("_off")) & (F.ceil("_pos") < F.col("_off") + F.col("_bcnt")))
@@ -85,7 +92,7 @@ def _bucketed_ranks(counts: DataFrame, keys: list[str], probs: Sequence[float],
 
 
 def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                          buckets: int = VALUE_BUCKETS) -> DataFrame:
+                          buckets: int = VALUE_BUCKETS, place: Place = interpolated_place) -> DataFrame:
     """Exact quantiles from per-value counts ``(keys..., value, cnt)``: ``(keys..., prob, value, n)``.
 
     Values are ranked inside buckets, so no task holds all values of a key.
@@ -93,7 +100,16 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequenc
     keys = list(keys)
     ensure_checkpoint_dir(counts.sparkSession)
     counted = counts.checkpoint()  # read several times below; what leads to the counts runs once
-    return _pick(_bucketed_ranks(counted, keys, probs, buckets), keys, probs)
+    return _pick(_bucketed_ranks(counted, keys, probs, buckets, place), keys, probs, place)
+
+
+def order_statistics(df: DataFrame, value_cols: Sequence[str], parts: int) -> DataFrame:
+    """Values that cut each column into ``parts``: for i below ``parts``, the one at place ceil(i·n/parts).
+
+    Returns ``(feature, prob, value, n)`` with ``prob`` = i; only values that occur are returned.
+    """
+    return quantiles_from_counts(value_counts_long(df, [], value_cols), ["feature"], range(1, parts),
+                                 place=lambda n, i: F.ceil(n * i / parts) - 1)
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],

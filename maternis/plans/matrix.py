@@ -62,8 +62,8 @@ def _one_hot(code: str, levels: dict, order: list[str], default: str, prefix: st
     return {f"{prefix}{name}": (level == name).cast("int") for name in order}
 
 
-def unscaled_matrix(imputed_capped: DataFrame) -> DataFrame:
-    """Imputed, capped rows → the 20 matrix columns before scaling (plus the key)."""
+def unscaled_matrix(imputed_capped: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Imputed, capped rows → the 20 matrix columns before scaling (plus the key and ``carried`` columns)."""
     df = imputed_capped.withColumn(
         "cobertura_prenatal_log", F.log1p(F.col("sia_consultas_prenatal").cast("double")))
     df = df.withColumns({
@@ -71,7 +71,7 @@ def unscaled_matrix(imputed_capped: DataFrame) -> DataFrame:
         **_one_hot("raca_cor", RACE_LEVELS, list(RACE_LEVELS.values()), RACE_DEFAULT, "raca_"),
     })
     return df.select(
-        "source", "row_id",
+        "source", "row_id", *carried,
         *[F.col(c).cast("double").alias(c) for c in SCALED_COLUMNS],
         *[F.col(c).cast("int").alias(c) for c in BINARY_COLUMNS],
     )
@@ -90,14 +90,21 @@ def fit_matrix_model(features: DataFrame) -> MatrixModel:
     return model
 
 
-def apply_matrix_model(features: DataFrame, model: MatrixModel) -> DataFrame:
-    """Transform feature rows into the scaled matrix; a NULL value fails the job."""
-    imputed = fx.apply_imputation(features, model.imputation)
-    unscaled = unscaled_matrix(fx.apply_capping(imputed, model.capping))
-    scaled = fx.apply_scaling(unscaled, model.scaling)
+def apply_matrix_model(features: DataFrame, model: MatrixModel, with_visit: bool = False) -> DataFrame:
+    """Transform feature rows into the scaled matrix; a NULL value fails the job.
+
+    ``with_visit`` adds two structs: ``visit``, the feature row as it came, and ``real``,
+    its matrix values before scaling.
+    """
+    carried = ("visit",) if with_visit else ()
+    rows = features.withColumn("visit", F.struct(*features.columns)) if with_visit else features
     kept = [c for c in MATRIX_COLUMNS if c not in model.dropped]
+    unscaled = unscaled_matrix(fx.apply_capping(fx.apply_imputation(rows, model.imputation), model.capping), carried)
+    if with_visit:
+        unscaled, carried = unscaled.withColumn("real", F.struct(*kept)), ("visit", "real")
+    scaled = fx.apply_scaling(unscaled, model.scaling)
     checked = scaled.withColumns(fx.require_not_null(kept, "model matrix has a NULL value"))
-    return checked.select("source", "row_id", *kept)
+    return checked.select("source", "row_id", *carried, *kept)
 
 
 def fitted_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, MatrixModel]:

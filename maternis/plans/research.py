@@ -34,7 +34,6 @@ from maternis.plans.vectors import validity_of
 from maternis.session import ensure_checkpoint_dir
 
 VARIANCE_KEPT = 0.90
-RESTARTS = 20
 SCAN_RESTARTS = 3
 MAX_ITER = 300
 PARALLEL_FITS = 8
@@ -211,18 +210,6 @@ def indices_row(pts: DataFrame) -> dict:
     return v | {"silhouette": squared_silhouette(pts) if v["k"] >= 2 else None}
 
 
-@releases_cache
-def fit_care_profile_model(spark: SparkSession, base_dir: str, k: int = 3, restarts: int = RESTARTS) -> DataFrame:
-    """Production model: components to 90 % variance, then the best of ``restarts`` k-means fits."""
-    pts = component_points(spark, base_dir)
-    centres, cost, seed = kmeans_best(pts, k, restarts)
-    sizes = labelled(pts, centres).groupBy("label").agg(F.count("*").alias("size")).collect()
-    size = {r["label"]: r["size"] for r in sizes}
-    rows = [(i, int(size.get(i, 0)), [float(x) for x in c], float(cost), seed)
-            for i, c in enumerate(centres)]
-    return spark.createDataFrame(rows, "cluster int, size bigint, center array<double>, inertia double, seed int")
-
-
 @releases_cache
 def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10,
                   restarts: int = SCAN_RESTARTS) -> DataFrame:

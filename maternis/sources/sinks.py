@@ -4,13 +4,20 @@
 target are left out, so rerunning a job with the same input appends nothing.
 Jobs whose result is recomputed from their full inputs (profiles, current
 states, risk tables) replace their target as a whole instead.
+
+``publish_tables`` replaces a set of tables at once without deleting anything:
+each version gets a folder of its own, and readers follow the newest entry of a
+small log that is written last.  A run that stops half-way changes nothing for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from maternis.sources.staging import _path_exists
 
@@ -36,3 +43,30 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+VERSION_SCHEMA = "folder string, published_ns bigint"
+
+
+def publish_folder(spark: SparkSession, root: str, folder: str) -> None:
+    """Make ``folder`` the version that readers of ``root`` see."""
+    entry = spark.createDataFrame([(folder, time.time_ns())], VERSION_SCHEMA).coalesce(1)
+    entry.write.parquet(f"{root}/versions/{uuid.uuid4().hex}")
+
+
+def published_folder(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version below ``root``; None if there is none."""
+    log = f"{root}/versions"
+    if not _path_exists(spark, log):
+        return None
+    entries = spark.read.schema(VERSION_SCHEMA).option("recursiveFileLookup", "true").parquet(log)
+    return entries.agg(F.max_by("folder", "published_ns")).first()[0]
+
+
+def publish_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> str:
+    """Write ``tables`` as a new version below ``root`` and publish it; returns its folder."""
+    folder = f"{root}/{uuid.uuid4().hex}"
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    publish_folder(spark, root, folder)
+    return folder
