@@ -137,10 +137,16 @@ def land_nutrition_visits(parquet_rows: DataFrame, csv_rows: DataFrame) -> DataF
         "co_raca_cor",
         "nu_escolaridade",
     )
+    return from_parquet.unionByName(land_nutrition_csv(csv_rows))
+
+
+def land_nutrition_csv(csv_rows: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of the CSV format, with ``carried`` columns of the input in front."""
     pre = F.trim(F.col("ds_imc_pre_gestacional"))
-    from_csv = csv_rows.where(
+    return csv_rows.where(
         file_parses("nutrition_csv") & pre.isNotNull() & ~pre.isin("", "0")
     ).select(
+        *carried,
         F.lit("csv").alias("source"),
         "row_id",
         file_part("nutrition_csv", 1).cast("smallint").alias("ano"),
@@ -156,4 +162,3 @@ def land_nutrition_visits(parquet_rows: DataFrame, csv_rows: DataFrame) -> DataF
         safe_int_truncated("co_raca_cor", "smallint").alias("co_raca_cor"),
         safe_int_truncated("co_escolaridade", "smallint").alias("nu_escolaridade"),
     )
-    return from_parquet.unionByName(from_csv)

@@ -21,6 +21,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maternis.session import ensure_checkpoint_dir
+
 REGISTRY_SCHEMA = "system STRING, source_file STRING, batch STRING, event STRING, at_ms BIGINT"
 
 
@@ -91,9 +93,10 @@ def load_system(
                       "row_id", "left_semi")
     (rows.write.mode("overwrite").partitionBy(*partition_cols)
      .parquet(f"{staging_root}/{system}/batch={batch_id}"))
+    ensure_checkpoint_dir(spark)
+    # Cut off from the registry: a cached result would be computed anew, and empty, after the append below.
     report = raw.join(pending, "source_file", "left_semi").groupBy("source_file").agg(
-        F.count("*").alias("rows")).cache()
-    report.count()
+        F.count("*").alias("rows")).checkpoint()
     now = int(time.time() * 1000)
     _append_events(spark, staging_root, pending.select(
         F.lit(system).alias("system"), "source_file", F.lit(batch_id).alias("batch"),
