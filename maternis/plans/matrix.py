@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from maternis.operators import features as fx
 from maternis.operators.sampling import sample_keys
 from maternis.plans.visits import visit_features
+from maternis.session import work_dir
 
 MEDIAN_COLUMNS = ["nu_peso", "nu_altura", "nu_imc", "nu_imc_pre_gestacional", "ganho_imc", "taxa_sifilis_gest",
                   "taxa_toxo_gest", "taxa_mortalidade_materna", "log_taxa_sifilis_gest", "cnes_hospitais"]
@@ -108,14 +109,16 @@ def apply_matrix_model(features: DataFrame, model: MatrixModel, with_visit: bool
 
 
 def fitted_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, MatrixModel]:
-    features = visit_features(spark, base_dir).persist()
+    """Visit features, written once because every fitting step reads them, and the model fitted on them."""
+    folder = work_dir(spark, "visit-features")
+    visit_features(spark, base_dir).write.parquet(f"{folder}/rows")
+    features = spark.read.parquet(f"{folder}/rows")
     return features, fit_matrix_model(features)
 
 
 def build_cluster_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled 20-column model matrix of the cleaned visits."""
     features, model = fitted_features(spark, base_dir)
-    features.unpersist()
     return apply_matrix_model(features, model)
 
 
@@ -159,15 +162,13 @@ def capping_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scaling_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and IQR of the nine continuous matrix columns."""
-    features, model = fitted_features(spark, base_dir)
-    features.unpersist()
+    _, model = fitted_features(spark, base_dir)
     return scaling_table(spark, model)
 
 
 def low_variance_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sample variance of each matrix column before scaling, and whether it is dropped."""
-    features, model = fitted_features(spark, base_dir)
-    features.unpersist()
+    _, model = fitted_features(spark, base_dir)
     return variance_table(spark, model)
 
 

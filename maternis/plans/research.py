@@ -55,7 +55,6 @@ class Projection:
 
 def model_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     features, model = fitted_features(spark, base_dir)
-    features.unpersist()
     matrix = apply_matrix_model(features, model)
     # Integer row id, unique across both source formats.
     return matrix.withColumn("id", F.col("row_id") * 2 + (F.col("source") == "csv").cast("long"))
