@@ -32,7 +32,6 @@ def value_counts_long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequ
         F.count("*").alias("cnt"))
 
 
-VALUE_BUCKETS = 1024
 # Zero-based, possibly fractional place of a share of ``n`` ordered values.
 Place = Callable[[Column, Column], Column]
 
@@ -60,18 +59,12 @@ def _pick(ranked: DataFrame, keys: list[str], probs: Sequence[float], place: Pla
     return picked.select(*keys, "prob", value.alias("value"), "n")
 
 
-def _bucketed_ranks(counts: DataFrame, keys: list[str], probs: Sequence[float], buckets: int,
-                    place: Place) -> DataFrame:
-    """Ranks of only the values in the value buckets that hold the wanted order statistics.
+def _bucketed_ranks(tagged: DataFrame, keys: list[str], probs: Sequence[float], place: Place) -> DataFrame:
+    """Ranks of only the values in the buckets that hold the wanted order statistics.
 
-    Bucket boundaries are approximate quantiles of each key's distinct values
-    (any monotone split is exact here); bucket offsets come from a table of at
-    most ``buckets`` rows per key, and each ranking window covers one bucket.
+    ``_bucket`` cuts the values of each key into ranges in ascending order.  Bucket offsets
+    come from a table of one row per key and bucket, and each ranking window covers one bucket.
     """
-    grid = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(F.percentile_approx("value", grid, 10 * buckets).alias("_bounds"))
-    tagged = counts.join(bounds, keys).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("value")))).drop("_bounds")
     per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.sum("cnt").alias("_bcnt"))
     w = Window.partitionBy(*keys).orderBy("_bucket")
     offsets = per_bucket.withColumns({
@@ -92,15 +85,19 @@ def _bucketed_ranks(counts: DataFrame, keys: list[str], probs: Sequence[float],
 
 
 def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                          buckets: int = VALUE_BUCKETS, place: Place = interpolated_place) -> DataFrame:
+                          buckets: int | None = None, place: Place = interpolated_place) -> DataFrame:
     """Exact quantiles from per-value counts ``(keys..., value, cnt)``: ``(keys..., prob, value, n)``.
 
-    Values are ranked inside buckets, so no task holds all values of a key.
+    The distinct values are dealt to partitions by range, and a partition is a bucket, so no
+    task holds all values of a key.  ``buckets`` is left to adaptive execution unless given.
     """
     keys = list(keys)
     ensure_checkpoint_dir(counts.sparkSession)
-    counted = counts.checkpoint()  # read several times below; what leads to the counts runs once
-    return _pick(_bucketed_ranks(counted, keys, probs, buckets, place), keys, probs, place)
+    order = [*keys, "value"]
+    dealt = counts.repartitionByRange(buckets, *order) if buckets else counts.repartitionByRange(*order)
+    # Read several times below; what leads to the counts runs once, and buckets stay as they are.
+    tagged = dealt.withColumn("_bucket", F.spark_partition_id()).checkpoint()
+    return _pick(_bucketed_ranks(tagged, keys, probs, place), keys, probs, place)
 
 
 def order_statistics(df: DataFrame, value_cols: Sequence[str], parts: int) -> DataFrame:

@@ -8,15 +8,19 @@ the same transformation to new rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maternis.operators import features as fx
+from maternis.operators.quantiles import exact_quantiles
 from maternis.operators.sampling import sample_keys
 from maternis.plans.visits import visit_features
-from maternis.session import work_dir
+from maternis.session import ensure_checkpoint_dir
+from maternis.sources.sinks import input_version, publish_folder, published_folder
+from maternis.tables import LANDED_SYSTEMS
 
 MEDIAN_COLUMNS = ["nu_peso", "nu_altura", "nu_imc", "nu_imc_pre_gestacional", "ganho_imc", "taxa_sifilis_gest",
                   "taxa_toxo_gest", "taxa_mortalidade_materna", "log_taxa_sifilis_gest", "cnes_hospitais"]
@@ -108,12 +112,23 @@ def apply_matrix_model(features: DataFrame, model: MatrixModel, with_visit: bool
     return checked.select("source", "row_id", *carried, *kept)
 
 
+def store_root(spark: SparkSession, base_dir: str, purpose: str) -> str:
+    """Folder of what is derived from the current state of the landed tables for ``purpose``."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}/{input_version(spark, base_dir, LANDED_SYSTEMS)}"
+
+
 def fitted_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, MatrixModel]:
-    """Visit features, written once because every fitting step reads them, and the model fitted on them."""
-    folder = work_dir(spark, "visit-features")
-    visit_features(spark, base_dir).write.parquet(f"{folder}/rows")
-    features = spark.read.parquet(f"{folder}/rows")
-    return features, fit_matrix_model(features)
+    """Visit features and the parameters fitted on them, stored once per state of the input files."""
+    root = store_root(spark, base_dir, "visit-matrix")
+    folder = published_folder(spark, root)
+    if folder is None:
+        folder = f"{root}/{uuid.uuid4().hex}"
+        visit_features(spark, base_dir).write.parquet(f"{folder}/features")
+        model = fit_matrix_model(spark.read.parquet(f"{folder}/features"))
+        for name, table in parameter_tables(spark, model).items():
+            table.coalesce(1).write.parquet(f"{folder}/{name}")
+        publish_folder(spark, root, folder)
+    return spark.read.parquet(f"{folder}/features"), load_parameters(spark, folder)
 
 
 def build_cluster_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,22 +156,35 @@ def variance_table(spark: SparkSession, model: MatrixModel) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, variance double, dropped boolean")
 
 
+def parameter_tables(spark: SparkSession, model: MatrixModel) -> dict[str, DataFrame]:
+    """All fitted parameters as small tables."""
+    return {"imputation": imputation_table(spark, model), "capping": capping_table(spark, model),
+            "scaling": scaling_table(spark, model), "variances": variance_table(spark, model)}
+
+
+def load_parameters(spark: SparkSession, folder: str) -> MatrixModel:
+    """Read what ``parameter_tables`` wrote; it transforms rows exactly as the fitted parameters."""
+    def rows(name: str) -> list:
+        return spark.read.parquet(f"{folder}/{name}").orderBy("feature").collect()
+
+    capping = rows("capping")
+    return MatrixModel(
+        imputation=[tuple(r) for r in rows("imputation")],
+        capping=[(r["feature"], r["rule"], r["lower"], r["upper"]) for r in capping],
+        capped={r["feature"]: r["capped"] for r in capping},
+        scaling=[tuple(r) for r in rows("scaling")],
+        variances={r["feature"]: r["variance"] for r in rows("variances")})
+
+
 def imputation_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill value, method and missing count per visit feature."""
-    features = visit_features(spark, base_dir)
-    params = fx.fit_imputation(features, MEDIAN_COLUMNS, MODE_COLUMNS, ZERO_COLUMNS)
-    return imputation_table(spark, MatrixModel(imputation=params))
+    _, model = fitted_features(spark, base_dir)
+    return imputation_table(spark, model)
 
 
 def capping_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outlier bounds and capped counts per continuous feature."""
-    features = visit_features(spark, base_dir).persist()
-    params = fx.fit_imputation(features, MEDIAN_COLUMNS, MODE_COLUMNS, ZERO_COLUMNS)
-    imputed = fx.apply_imputation(features, params)
-    model = MatrixModel(imputation=params)
-    model.capping = fx.fit_capping(imputed, CAPPED_COLUMNS, CAPPING_FACTOR)
-    model.capped = fx.capped_counts(imputed, model.capping)
-    features.unpersist()
+    _, model = fitted_features(spark, base_dir)
     return capping_table(spark, model)
 
 
@@ -172,17 +200,8 @@ def low_variance_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return variance_table(spark, model)
 
 
-def write_matrix(matrix: DataFrame, model: MatrixModel, spark: SparkSession, folder: str) -> None:
-    """Replace the matrix and its parameter tables as a whole (used by scoring)."""
-    matrix.write.mode("overwrite").parquet(f"{folder}/matrix")
-    imputation_table(spark, model).write.mode("overwrite").parquet(f"{folder}/imputation")
-    capping_table(spark, model).write.mode("overwrite").parquet(f"{folder}/capping")
-    scaling_table(spark, model).write.mode("overwrite").parquet(f"{folder}/scaling")
-
-
 def scaled_medians_ok(matrix: DataFrame, tolerance: float = 1e-6) -> bool:
     """Every scaled column has its exact median within ``tolerance`` of 0."""
-    from maternis.operators.quantiles import exact_quantiles
     cols = [c for c in SCALED_COLUMNS if c in matrix.columns]
     meds = exact_quantiles(matrix, [], cols, [0.5]).collect()
     return all(abs(r["value"]) <= tolerance for r in meds)

@@ -12,7 +12,6 @@ iterative minimum-label propagation with lineage cuts.
 
 from __future__ import annotations
 
-import functools
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,9 +28,10 @@ from maternis.operators.components import connected_components
 from maternis.operators.pairwise import nearest, pairs_within
 from maternis.operators.quantiles import exact_quantiles
 from maternis.operators.sampling import select_smallest, stratified_split
-from maternis.plans.matrix import apply_matrix_model, fitted_features
+from maternis.plans.matrix import apply_matrix_model, fitted_features, store_root
 from maternis.plans.vectors import validity_of
 from maternis.session import ensure_checkpoint_dir
+from maternis.sources.sinks import publish_tables, published_folder
 
 VARIANCE_KEPT = 0.90
 SCAN_RESTARTS = 3
@@ -65,10 +65,9 @@ def matrix_columns(matrix: DataFrame) -> list[str]:
 
 
 def covariance(matrix: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
-    """Means and sample covariance of ``cols``: one pass for means, one for centred Gram sums.
+    """Means and sample covariance of ``cols``: one pass for means, one for centred products.
 
-    Each partition returns its d × d sum of centred outer products (one small
-    row per partition); the driver adds these partial sums.
+    Each batch of rows becomes its d × d sums of products, which Spark adds up per cell.
     """
     d = len(cols)
     first = matrix.agg(F.count("*").alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
@@ -78,14 +77,15 @@ def covariance(matrix: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarr
     def gram(batches):
         total = np.zeros((d, d))
         for pdf in batches:
-            if len(pdf):
-                x = pdf[cols].to_numpy(dtype=float) - means
-                total += x.T @ x
-        yield pd.DataFrame({"g": [total.ravel().tolist()]})
+            x = pdf[cols].to_numpy(dtype=float) - means
+            total += x.T @ x
+        yield pd.DataFrame({"cell": np.arange(d * d), "g": total.ravel()})
 
-    parts = matrix.select(*cols).mapInPandas(gram, "g array<double>").collect()
-    g = np.sum([np.array(r["g"]) for r in parts], axis=0).reshape(d, d) if parts else np.zeros((d, d))
-    return means, g / max(n - 1, 1), n
+    sums = matrix.select(*cols).mapInPandas(gram, "cell int, g double").groupBy("cell").agg(F.sum("g").alias("g")).collect()
+    g = np.zeros(d * d)
+    for r in sums:
+        g[r["cell"]] = r["g"]
+    return means, g.reshape(d, d) / max(n - 1, 1), n
 
 
 def fit_projection(matrix: DataFrame, variance_kept: float = VARIANCE_KEPT) -> Projection:
@@ -131,29 +131,14 @@ def pca_explained_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "component int, variance double, ratio double, cumulative double, kept boolean")
 
 
-_CACHED: list[DataFrame] = []
-
-
 def component_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Component scores of every model row, cached for the job that asked (see ``releases_cache``)."""
-    matrix = model_matrix(spark, base_dir).persist()
-    pts = project(matrix, fit_projection(matrix)).persist()
-    _CACHED.extend([matrix, pts])
-    return pts
-
-
-def releases_cache(job):
-    """Unpersist the component data a research job cached once it has returned its result."""
-    @functools.wraps(job)
-    def run(*args, **kwargs):
-        start = len(_CACHED)
-        try:
-            return job(*args, **kwargs)
-        finally:
-            for df in _CACHED[start:]:
-                df.unpersist()
-            del _CACHED[start:]
-    return run
+    """Component scores of every model row, stored once per state of the input files."""
+    root = store_root(spark, base_dir, "visit-components")
+    folder = published_folder(spark, root)
+    if folder is None:
+        matrix = model_matrix(spark, base_dir)
+        folder = publish_tables(spark, root, {"points": project(matrix, fit_projection(matrix))})
+    return spark.read.parquet(f"{folder}/points")
 
 
 def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter: int = MAX_ITER,
@@ -166,8 +151,7 @@ def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter:
     """
     # Iterative input sized by rows: every iteration is a job over these partitions, so tiny
     # partitions cost scheduling time while huge inputs still spread over all cores.
-    cores = pts.sparkSession.sparkContext.defaultParallelism
-    parts = min(max(2, math.ceil(pts.count() / ROWS_PER_FIT_PARTITION)), 3 * cores)
+    parts = max(2, math.ceil(pts.count() / ROWS_PER_FIT_PARTITION))
     data = pts.select("id", array_to_vector("vec").alias("features")).repartition(parts).persist()
 
     def one(r: int):
@@ -209,7 +193,6 @@ def indices_row(pts: DataFrame) -> dict:
     return v | {"silhouette": squared_silhouette(pts) if v["k"] >= 2 else None}
 
 
-@releases_cache
 def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10,
                   restarts: int = SCAN_RESTARTS) -> DataFrame:
     """Inertia, silhouette, Calinski-Harabasz, Davies-Bouldin and elbow drop for K = 2..10."""
@@ -230,7 +213,6 @@ def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
                                        "davies_bouldin double, inertia_drop_pct double")
 
 
-@releases_cache
 def gap_statistic(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 8, references: int = 10,
                   seed: int = 7) -> DataFrame:
     """Gap(K) against uniform reference sets in the bounding box, with the look-ahead choice of K."""
@@ -303,7 +285,6 @@ def cut_tree(n_leaves: int, merges: list, k: int) -> dict[int, int]:
     return {i: index[root(i)] for i in range(n_leaves)}
 
 
-@releases_cache
 def ward_microcluster_partition(spark: SparkSession, base_dir: str, micro: int = MICRO_CLUSTERS) -> DataFrame:
     """Ward partitions at K=3 and K=4 over weighted micro-clusters, propagated to every row."""
     pts = component_points(spark, base_dir)
@@ -328,7 +309,6 @@ def ward_microcluster_partition(spark: SparkSession, base_dir: str, micro: int =
                          F.lit(heights[-1] if heights else None).alias("max_merge_height")).checkpoint()
 
 
-@releases_cache
 def dbscan_density_clusters(spark: SparkSession, base_dir: str, min_points: int = DBSCAN_MIN_POINTS,
                             quantile: float = 0.05) -> DataFrame:
     """DBSCAN over components: radius from fifth-neighbour distances, cores, components, borders, noise."""
@@ -354,7 +334,6 @@ def dbscan_density_clusters(spark: SparkSession, base_dir: str, min_points: int
                          ).checkpoint()
 
 
-@releases_cache
 def gaussian_mixture_sweep(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 8,
                            restarts: int = 2, seed: int = 11) -> DataFrame:
     """Full-covariance mixtures for K = 2..8: log-likelihood, BIC, AIC, mean memberships and entropy."""
@@ -384,22 +363,19 @@ def gaussian_mixture_sweep(spark: SparkSession, base_dir: str, k_min: int = 2, k
 
 
 def _align(reference: np.ndarray, other: np.ndarray) -> dict[int, int]:
-    """Map labels of ``other`` to ``reference`` by minimum total centroid distance (permutations, K ≤ 8)."""
-    from itertools import permutations
-    k = len(reference)
-    cost = np.array([[np.linalg.norm(reference[i] - other[j]) for j in range(len(other))] for i in range(k)])
-    if k <= 8 and len(other) == k:
-        best = min(permutations(range(k)), key=lambda p: sum(cost[i, p[i]] for i in range(k)))
-        return {best[i]: i for i in range(k)}
-    mapping, used = {}, set()
-    for i, j in sorted(((i, j) for i in range(k) for j in range(len(other))), key=lambda t: cost[t]):
-        if i not in mapping.values() and j not in used:
-            mapping[j] = i
-            used.add(j)
-    return mapping
-
-
-@releases_cache
+    """Map labels of ``other`` to ``reference`` by the smallest total distance between matched centres."""
+    cost = np.linalg.norm(other[:, None] - reference[None], axis=2)
+    best = {frozenset(): (0.0, {})}     # sets of used reference labels -> cheapest matching of the labels so far
+    for j in range(len(other)):
+        longer = {}
+        for used, (total, matched) in best.items():
+            for i in set(range(len(reference))) - used:
+                candidate = (total + cost[j, i], matched | {j: i})
+                longer[used | {i}] = min(longer.get(used | {i}, candidate), candidate, key=lambda c: c[0])
+        best = longer
+    return min(best.values(), key=lambda c: c[0])[1]
+
+
 def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, restarts: int = 5,
                                seed: int = 42) -> DataFrame:
     """Fit on 90 %, assign the 10 %, compare indices per set and agreement after label alignment."""
@@ -428,7 +404,6 @@ def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, r
                                        "davies_bouldin double, inertia double, ari_vs_full double")
 
 
-@releases_cache
 def seed_stability(spark: SparkSession, base_dir: str, ks: tuple[int, ...] = (3, 4), seeds: int = 20) -> DataFrame:
     """Indices over refits with ``seeds`` seeds: mean and population deviation, stable when that is below 0.005."""
     pts = component_points(spark, base_dir)
@@ -447,7 +422,6 @@ def seed_stability(spark: SparkSession, base_dir: str, ks: tuple[int, ...] = (3,
     return spark.createDataFrame(rows, "k int, metric string, mean double, std_pop double, stable boolean")
 
 
-@releases_cache
 def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: int = 30, share: float = 0.9) -> DataFrame:
     """2.5 and 97.5 percentiles of indices over ``draws`` refits on 90 % subsamples without replacement."""
     pts = component_points(spark, base_dir)
@@ -465,7 +439,6 @@ def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: in
     return spark.createDataFrame(rows, "metric string, p2_5 double, p97_5 double, draws int")
 
 
-@releases_cache
 def model_comparison(spark: SparkSession, base_dir: str, restarts: int = 5) -> DataFrame:
     """K-means and Gaussian-mixture metrics at K=3 and K=4, ranked, with the majority choice of K."""
     pts = component_points(spark, base_dir)
@@ -492,7 +465,6 @@ def model_comparison(spark: SparkSession, base_dir: str, restarts: int = 5) -> D
         (F.col("k") == chosen).alias("majority_choice"))
 
 
-@releases_cache
 def centroid_label_alignment(spark: SparkSession, base_dir: str, restarts: int = 5) -> DataFrame:
     """Confusion counts and row shares between aligned fits, and the K=3 → K=4 migration table."""
     pts = component_points(spark, base_dir)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maternis.sources.staging import _path_exists
+from maternis.tables import table_path
 
 
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str]) -> int:
@@ -70,3 +71,11 @@ def publish_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFram
         table.write.parquet(f"{folder}/{name}")
     publish_folder(spark, root, folder)
     return folder
+
+
+def input_version(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> str:
+    """Name of the state of the tables' files: changes when one is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(base_dir, t) for t in tables]).select("path", "length", "modificationTime")
+    sums = [F.sum(F.xxhash64(F.lit(salt), "path", "length", "modificationTime").cast("decimal(38,0)")) for salt in (1, 2)]
+    return files.agg(F.sha2(F.concat_ws("|", F.count("*"), *sums), 256)).first()[0][:32]
