@@ -2,12 +2,10 @@
 
 The matrix is projected on its principal components (kept to 90 % of the
 variance); the projection is a linear expression per component, so it runs
-inside code generation.  Fits use ``pyspark.ml`` (k-means||, Gaussian
-mixtures) with restarts over seeds; validity indices are exact over all rows
-(silhouette through the blocked pairwise operator).  Hierarchical Ward runs on
+inside code generation.  K-means restarts share one pass over the data per
+iteration; validity indices are exact over all rows.  Hierarchical Ward runs on
 weighted micro-clusters (a bounded number of k-means centres), and density
-clustering links core points through a sparse radius graph resolved by
-iterative minimum-label propagation with lineage cuts.
+clustering links core points through a sparse radius graph.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maternis.operators.components import connected_components
+from maternis.operators.kmeans import fit_restarts, squared_distances
 from maternis.operators.pairwise import nearest, pairs_within
 from maternis.operators.quantiles import exact_quantiles
 from maternis.operators.sampling import select_smallest, stratified_split
@@ -34,10 +33,12 @@ from maternis.session import ensure_checkpoint_dir
 from maternis.sources.sinks import publish_tables, published_folder
 
 VARIANCE_KEPT = 0.90
-SCAN_RESTARTS = 3
+SCAN_RESTARTS = 10
+RESTARTS = 20
+REFIT_RESTARTS = 5
+REFERENCE_RESTARTS = 3
 MAX_ITER = 300
 PARALLEL_FITS = 8
-ROWS_PER_FIT_PARTITION = 20_000
 MICRO_CLUSTERS = 256
 DBSCAN_MIN_POINTS = 5
 DBSCAN_NOISE_RULE = 0.15
@@ -141,27 +142,10 @@ def component_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/points")
 
 
-def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter: int = MAX_ITER,
-                parallelism: int = PARALLEL_FITS):
-    """Best of ``restarts`` k-means|| fits (lowest inertia) as ``(centres, inertia, seed)``.
-
-    The input is vectorised and persisted once; restarts are independent
-    Spark jobs submitted from a small thread pool, so they share the cluster
-    instead of queueing one after another.
-    """
-    # Iterative input sized by rows: every iteration is a job over these partitions, so tiny
-    # partitions cost scheduling time while huge inputs still spread over all cores.
-    parts = max(2, math.ceil(pts.count() / ROWS_PER_FIT_PARTITION))
-    data = pts.select("id", array_to_vector("vec").alias("features")).repartition(parts).persist()
-
-    def one(r: int):
-        model = KMeans(k=k, seed=seed + r, maxIter=max_iter, initMode="k-means||").fit(data)
-        return np.array(model.clusterCenters()), model.summary.trainingCost, seed + r
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
-        fits = list(pool.map(one, range(restarts)))
-    data.unpersist()
-    return min(fits, key=lambda f: (f[1], f[2]))
+def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter: int = MAX_ITER):
+    """Best of ``restarts`` fits (lowest inertia) as ``(centres, inertia, seed)``."""
+    best = min(fit_restarts(pts, k, range(seed, seed + restarts), max_iter), key=lambda f: (f.inertia, f.seed))
+    return best.centres, best.inertia, best.seed
 
 
 def in_parallel(fn, items, parallelism: int = PARALLEL_FITS) -> list:
@@ -189,8 +173,12 @@ def squared_silhouette(pts: DataFrame) -> float:
 
 
 def indices_row(pts: DataFrame) -> dict:
-    v = validity_of(pts)
-    return v | {"silhouette": squared_silhouette(pts) if v["k"] >= 2 else None}
+    """Validity indices of labelled points."""
+    rows = pts.persist()
+    v = validity_of(rows)
+    v |= {"silhouette": squared_silhouette(rows) if v["k"] >= 2 else None}
+    rows.unpersist()
+    return v
 
 
 def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10,
@@ -199,11 +187,10 @@ def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
     pts = component_points(spark, base_dir)
 
     def one(k: int) -> dict:
-        centres, _, _ = kmeans_best(pts, k, restarts, parallelism=2)
-        return indices_row(labelled(pts, centres).persist())
+        return indices_row(labelled(pts, kmeans_best(pts, k, restarts)[0]))
 
     ks = list(range(k_min, k_max + 1))
-    results = in_parallel(one, ks, parallelism=4)
+    results = in_parallel(one, ks)
     rows, prev = [], None
     for k, v in zip(ks, results):
         drop = None if prev is None else 100.0 * (prev - v["inertia"]) / prev
@@ -222,16 +209,16 @@ def gap_statistic(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
     box = pts.select(*[F.col("vec")[i].alias(f"x{i}") for i in range(d)]).agg(
         *[F.min(f"x{i}").alias(f"lo{i}") for i in range(d)], *[F.max(f"x{i}").alias(f"hi{i}") for i in range(d)]
     ).first()
-    refs = []
-    for b in range(references):
-        ref = pts.sparkSession.range(n).select(
-            F.col("id"), F.array(*[F.lit(box[f"lo{i}"]) + F.rand(seed * 1000 + b * 31 + i) *
-                                    F.lit(box[f"hi{i}"] - box[f"lo{i}"]) for i in range(d)]).alias("vec")).persist()
-        refs.append(ref)
+
+    def reference(b: int) -> DataFrame:
+        return spark.range(n).select(F.array(*[
+            F.lit(box[f"lo{i}"]) + F.rand(seed * 1000 + b * 31 + i) * F.lit(box[f"hi{i}"] - box[f"lo{i}"])
+            for i in range(d)]).alias("vec"))
+
     def log_w(job: tuple[int, int]) -> float:
         k, b = job
-        data = pts if b < 0 else refs[b]
-        return math.log(kmeans_best(data, k, 1, parallelism=1)[1])
+        data, restarts = (pts, REFIT_RESTARTS) if b < 0 else (reference(b), REFERENCE_RESTARTS)
+        return math.log(kmeans_best(data, k, restarts)[1])
 
     jobs = [(k, b) for k in range(k_min, k_max + 1) for b in range(-1, references)]
     logs = dict(zip(jobs, in_parallel(log_w, jobs)))
@@ -242,31 +229,24 @@ def gap_statistic(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
         s = float(np.std(ref_logs) * math.sqrt(1 + 1.0 / references))
         rows.append((k, gap, s))
     choice = next((k for (k, g, _), (_, g1, s1) in zip(rows, rows[1:]) if g >= g1 - s1), max(rows, key=lambda r: r[1])[0])
-    for ref in refs:
-        ref.unpersist()
     return spark.createDataFrame([(k, g, s, k == choice) for k, g, s in rows],
                                  "k int, gap double, std_error double, chosen boolean")
 
 
 def ward_merges(centres: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, float, int]]:
-    """Weighted Ward agglomeration of micro-cluster centres (Lance-Williams update)."""
-    active = {i: (centres[i].copy(), float(weights[i])) for i in range(len(centres))}
-    merges, next_id = [], len(centres)
-    while len(active) > 1:
-        keys = list(active)
-        best = None
-        for a_i, a in enumerate(keys):
-            ca, wa = active[a]
-            for b in keys[a_i + 1:]:
-                cb, wb = active[b]
-                cost = wa * wb / (wa + wb) * float(np.sum((ca - cb) ** 2))
-                if best is None or cost < best[0]:
-                    best = (cost, a, b)
-        cost, a, b = best
-        (ca, wa), (cb, wb) = active.pop(a), active.pop(b)
-        active[next_id] = ((ca * wa + cb * wb) / (wa + wb), wa + wb)
-        merges.append((a, b, math.sqrt(2 * cost), next_id))
-        next_id += 1
+    """Weighted Ward agglomeration of micro-cluster centres: ``(a, b, height, id of the merged cluster)``."""
+    centres, weights, ids = centres.astype(float), weights.astype(float), np.arange(len(centres))
+    leaves, merges = len(ids), []
+    while len(ids) > 1:
+        cost = squared_distances(centres, centres) * np.outer(weights, weights) / np.add.outer(weights, weights)
+        cost[np.tril_indices(len(ids))] = np.inf
+        a, b = np.unravel_index(cost.argmin(), cost.shape)
+        merged = np.average(centres[[a, b]], axis=0, weights=weights[[a, b]])
+        new = leaves + len(merges)
+        merges.append((int(ids[a]), int(ids[b]), math.sqrt(2 * cost[a, b]), new))
+        centres = np.vstack([np.delete(centres, [a, b], axis=0), merged])
+        weights = np.append(np.delete(weights, [a, b]), weights[a] + weights[b])
+        ids = np.append(np.delete(ids, [a, b]), new)
     return merges
 
 
@@ -285,13 +265,14 @@ def cut_tree(n_leaves: int, merges: list, k: int) -> dict[int, int]:
     return {i: index[root(i)] for i in range(n_leaves)}
 
 
-def ward_microcluster_partition(spark: SparkSession, base_dir: str, micro: int = MICRO_CLUSTERS) -> DataFrame:
-    """Ward partitions at K=3 and K=4 over weighted micro-clusters, propagated to every row."""
-    pts = component_points(spark, base_dir)
-    n = pts.count()
-    m = int(min(micro, n))
-    centres, _, _ = kmeans_best(pts, m, 1, max_iter=50)
-    assigned = labelled(pts, centres).withColumnRenamed("label", "micro")
+def ward_partition(pts: DataFrame, micro: int = MICRO_CLUSTERS) -> DataFrame:
+    """Points with their micro-cluster, their Ward cluster at K=3 and K=4, and the cut heights."""
+    spark = pts.sparkSession
+    rows = pts.withColumn("features", array_to_vector("vec"))
+    # So many centres would take as many passes to draw one by one; k-means|| draws them in a few.
+    model = KMeans(k=int(min(micro, pts.count())), seed=1, maxIter=50, solver="block", predictionCol="micro").fit(rows)
+    centres = np.array(model.clusterCenters())
+    assigned = model.transform(rows).drop("features")
     sizes = {r["micro"]: r["n"] for r in assigned.groupBy("micro").agg(F.count("*").alias("n")).collect()}
     weights = np.array([sizes.get(i, 0) for i in range(len(centres))], dtype=float)
     live = [i for i in range(len(centres)) if weights[i] > 0]
@@ -302,17 +283,19 @@ def ward_microcluster_partition(spark: SparkSession, base_dir: str, micro: int =
     heights = sorted(h for _, _, h, _ in merges)
     threshold_k3 = (heights[-3] + heights[-2]) / 2 if len(heights) >= 3 else None
     threshold_k4 = (heights[-4] + heights[-3]) / 2 if len(heights) >= 4 else None
-    labels = assigned.join(F.broadcast(mapping), "micro").join(pts.select("id", "source", "row_id"), "id")
-    ensure_checkpoint_dir(spark)
-    return labels.select("source", "row_id", "micro", "ward_k3", "ward_k4",
-                         F.lit(threshold_k3).alias("cut_height_k3"), F.lit(threshold_k4).alias("cut_height_k4"),
-                         F.lit(heights[-1] if heights else None).alias("max_merge_height")).checkpoint()
+    return assigned.join(F.broadcast(mapping), "micro").select(
+        *pts.columns, "micro", "ward_k3", "ward_k4", F.lit(threshold_k3).alias("cut_height_k3"),
+        F.lit(threshold_k4).alias("cut_height_k4"), F.lit(heights[-1] if heights else None).alias("max_merge_height"))
 
 
-def dbscan_density_clusters(spark: SparkSession, base_dir: str, min_points: int = DBSCAN_MIN_POINTS,
-                            quantile: float = 0.05) -> DataFrame:
-    """DBSCAN over components: radius from fifth-neighbour distances, cores, components, borders, noise."""
-    pts = component_points(spark, base_dir).select("id", "vec", "source", "row_id")
+def ward_microcluster_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ward partitions at K=3 and K=4 over weighted micro-clusters, propagated to every row."""
+    return ward_partition(component_points(spark, base_dir)).drop("id", "vec")
+
+
+def density_partition(pts: DataFrame, min_points: int = DBSCAN_MIN_POINTS, quantile: float = 0.05) -> DataFrame:
+    """Points with their density cluster (-1: noise), the radius and the share of noise."""
+    ensure_checkpoint_dir(pts.sparkSession)
     ids = pts.select("id", "vec")
     d5 = nearest(ids, ids, min_points).where(F.col("rank") == min_points).select("id", F.col("distance").alias("d"))
     eps = exact_quantiles(d5, [], ["d"], [quantile]).first()["value"]
@@ -326,38 +309,47 @@ def dbscan_density_clusters(spark: SparkSession, base_dir: str, min_points: int
     border = edges.join(core, "id", "left_anti").join(comps.withColumnRenamed("id", "neighbour_id"), "neighbour_id") \
         .groupBy("id").agg(F.min("comp").alias("comp"))
     assigned = comps.unionByName(border)
-    labels = pts.select("id", "source", "row_id").join(assigned, "id", "left")
+    labels = pts.join(assigned, "id", "left").checkpoint()
+    edges.unpersist()
     noise_share = labels.agg(F.avg(F.col("comp").isNull().cast("double"))).first()[0]
-    return labels.select("source", "row_id", F.coalesce(F.col("comp"), F.lit(-1)).alias("cluster"),
+    return labels.select(*pts.columns, F.coalesce(F.col("comp"), F.lit(-1)).alias("cluster"),
                          F.lit(eps).alias("eps"), F.lit(noise_share).alias("noise_share"),
-                         F.lit(noise_share is not None and noise_share < DBSCAN_NOISE_RULE).alias("structure_confirmed")
-                         ).checkpoint()
+                         F.lit(noise_share is not None and noise_share < DBSCAN_NOISE_RULE).alias("structure_confirmed"))
+
+
+def dbscan_density_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """DBSCAN over components: radius from fifth-neighbour distances, cores, components, borders, noise."""
+    return density_partition(component_points(spark, base_dir)).drop("id", "vec")
+
+
+def best_mixture(data: DataFrame, k: int, restarts: int, seed: int):
+    """Gaussian mixture with the highest log-likelihood of ``restarts`` fits to column ``features``."""
+    fits = in_parallel(lambda r: GaussianMixture(k=k, seed=seed + r, maxIter=100).fit(data), list(range(restarts)))
+    return max(fits, key=lambda m: m.summary.logLikelihood)
 
 
 def gaussian_mixture_sweep(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 8,
-                           restarts: int = 2, seed: int = 11) -> DataFrame:
+                           restarts: int = REFERENCE_RESTARTS, seed: int = 11) -> DataFrame:
     """Full-covariance mixtures for K = 2..8: log-likelihood, BIC, AIC, mean memberships and entropy."""
     pts = component_points(spark, base_dir)
     data = pts.withColumn("features", array_to_vector("vec")).persist()
     n = data.count()
     d = len(pts.first()["vec"])
-    rows = []
-    for k in range(k_min, k_max + 1):
-        best = None
-        for r in range(restarts):
-            model = GaussianMixture(k=k, seed=seed + r, maxIter=100).fit(data)
-            ll = model.summary.logLikelihood
-            if best is None or ll > best[1]:
-                best = (model, ll)
-        model, ll = best
+
+    def one(k: int) -> tuple:
+        model = best_mixture(data, k, restarts, seed)
+        ll = model.summary.logLikelihood
         p = k * d * (d + 3) / 2 + k - 1
         probs = model.transform(data).select(vector_to_array("probability").alias("p"))
         stats = probs.select(
             *[F.col("p")[i].alias(f"p{i}") for i in range(k)],
             (-F.aggregate("p", F.lit(0.0), lambda acc, x: acc + x * F.log(x + 1e-10))).alias("h"),
         ).agg(*[F.avg(f"p{i}").alias(f"p{i}") for i in range(k)], F.avg("h").alias("h")).first()
-        rows.append((k, float(ll), float(-2 * ll + p * math.log(n)), float(-2 * ll + 2 * p),
-                     [float(stats[f"p{i}"]) for i in range(k)], float(stats["h"])))
+        return (k, float(ll), float(-2 * ll + p * math.log(n)), float(-2 * ll + 2 * p),
+                [float(stats[f"p{i}"]) for i in range(k)], float(stats["h"]))
+
+    rows = in_parallel(one, list(range(k_min, k_max + 1)), parallelism=3)
+    data.unpersist()
     return spark.createDataFrame(rows, "k int, log_likelihood double, bic double, aic double, "
                                        "mean_membership array<double>, mean_entropy double")
 
@@ -376,13 +368,13 @@ def _align(reference: np.ndarray, other: np.ndarray) -> dict[int, int]:
     return min(best.values(), key=lambda c: c[0])[1]
 
 
-def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, restarts: int = 5,
+def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, restarts: int = RESTARTS,
                                seed: int = 42) -> DataFrame:
     """Fit on 90 %, assign the 10 %, compare indices per set and agreement after label alignment."""
     from maternis.functions.stats import adjusted_rand_index
     pts = component_points(spark, base_dir)
     full_centres, _, _ = kmeans_best(pts, k, restarts)
-    full = labelled(pts, full_centres).persist()
+    full = labelled(pts, full_centres)
     split = stratified_split(full, "label", ["id"], seed).select("id", "in_test")
     train_pts = pts.join(split.where(~F.col("in_test")), "id", "left_semi")
     test_pts = pts.join(split.where("in_test"), "id", "left_semi")
@@ -391,7 +383,7 @@ def holdout_cluster_evaluation(spark: SparkSession, base_dir: str, k: int = 3, r
     remap = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     rows = []
     for name, subset in (("full", pts), ("train", train_pts), ("test", test_pts)):
-        lab = labelled(subset, train_centres).withColumn("label", remap[F.col("label")]).persist()
+        lab = labelled(subset, train_centres).withColumn("label", remap[F.col("label")])
         v = indices_row(lab)
         joined = lab.select("id", F.col("label").alias("a")).join(full.select("id", F.col("label").alias("b")), "id")
         cells = joined.groupBy("a", "b").count().collect()
@@ -408,13 +400,11 @@ def seed_stability(spark: SparkSession, base_dir: str, ks: tuple[int, ...] = (3,
     """Indices over refits with ``seeds`` seeds: mean and population deviation, stable when that is below 0.005."""
     pts = component_points(spark, base_dir)
 
-    def one(fit: tuple[int, int]) -> dict:
-        centres, _, _ = kmeans_best(pts, fit[0], 1, seed=1000 + fit[1], parallelism=1)
-        return indices_row(labelled(pts, centres))
-
     rows = []
     for k in ks:
-        fits = in_parallel(one, [(k, s) for s in range(seeds)])
+        fits = fit_restarts(pts, k, range(1000, 1000 + seeds * REFIT_RESTARTS))
+        best = [min(fits[i:i + REFIT_RESTARTS], key=lambda f: f.inertia) for i in range(0, len(fits), REFIT_RESTARTS)]
+        fits = in_parallel(lambda f: indices_row(labelled(pts, f.centres)), best)
         for key in ("silhouette", "inertia", "calinski_harabasz", "davies_bouldin"):
             values = np.array([f[key] for f in fits if f[key] is not None], dtype=float)
             if len(values):
@@ -429,7 +419,7 @@ def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: in
     wanted = spark.range(1).select(F.lit(int(round(share * n))).cast("bigint").alias("m"))
     def one(draw: int) -> dict:
         sub = select_smallest(pts, [], ["id"], 500 + draw, wanted).where("selected").drop("selected")
-        centres, _, _ = kmeans_best(sub, k, 1, parallelism=1)
+        centres, _, _ = kmeans_best(sub, k, REFIT_RESTARTS)
         return indices_row(labelled(sub, centres))
 
     fits = in_parallel(one, list(range(draws)))
@@ -439,19 +429,21 @@ def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: in
     return spark.createDataFrame(rows, "metric string, p2_5 double, p97_5 double, draws int")
 
 
-def model_comparison(spark: SparkSession, base_dir: str, restarts: int = 5) -> DataFrame:
-    """K-means and Gaussian-mixture metrics at K=3 and K=4, ranked, with the majority choice of K."""
+def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indices of k-means, mixtures and Ward at K=3 and K=4 and of density clusters, ranked, with the majority choice of K."""
     pts = component_points(spark, base_dir)
-    rows = []
+    data = pts.withColumn("features", array_to_vector("vec")).persist()
+    ward, density = ward_partition(pts), density_partition(pts).where("cluster != -1")
+    labels = {("density", None): density.withColumn("label", F.col("cluster"))}
     for k in (3, 4):
-        centres, _, _ = kmeans_best(pts, k, restarts)
-        v = indices_row(labelled(pts, centres).persist())
-        rows.append(("kmeans", k, v["silhouette"], v["calinski_harabasz"], v["davies_bouldin"]))
-        gmm = GaussianMixture(k=k, seed=3, maxIter=100).fit(pts.withColumn("features", array_to_vector("vec")))
-        lab = gmm.transform(pts.withColumn("features", array_to_vector("vec"))).select(
-            "id", "vec", F.col("prediction").alias("label"))
-        v = indices_row(lab.persist())
-        rows.append(("gaussian_mixture", k, v["silhouette"], v["calinski_harabasz"], v["davies_bouldin"]))
+        labels["kmeans", k] = labelled(pts, kmeans_best(pts, k, RESTARTS)[0])
+        labels["gaussian_mixture", k] = best_mixture(data, k, REFIT_RESTARTS, seed=3).transform(data).withColumnRenamed("prediction", "label")
+        labels["ward", k] = ward.withColumnRenamed(f"ward_k{k}", "label")
+    rows = []
+    for (name, k), points in labels.items():
+        v = indices_row(points.select("id", "vec", "label"))
+        rows.append((name, k or v["k"], v["silhouette"], v["calinski_harabasz"], v["davies_bouldin"]))
+    data.unpersist()
     km = {r[1]: r for r in rows if r[0] == "kmeans"}
     votes3 = sum([km[3][2] is not None and km[4][2] is not None and km[3][2] > km[4][2],
                   km[3][3] is not None and km[4][3] is not None and km[3][3] > km[4][3],
@@ -465,7 +457,7 @@ def model_comparison(spark: SparkSession, base_dir: str, restarts: int = 5) -> D
         (F.col("k") == chosen).alias("majority_choice"))
 
 
-def centroid_label_alignment(spark: SparkSession, base_dir: str, restarts: int = 5) -> DataFrame:
+def centroid_label_alignment(spark: SparkSession, base_dir: str, restarts: int = RESTARTS) -> DataFrame:
     """Confusion counts and row shares between aligned fits, and the K=3 → K=4 migration table."""
     pts = component_points(spark, base_dir)
     m3a, _, _ = kmeans_best(pts, 3, restarts, seed=1)
