@@ -28,15 +28,21 @@ class Fit:
     seed: int
 
 
-def pack_points(points: DataFrame, vec: str = "vec") -> DataFrame:
-    """Points as ``block``: up to ``BLOCK_ROWS`` rows of doubles, and their dimension ``d``."""
+def pack_points(points: DataFrame) -> DataFrame:
+    """Points as ``block``: up to ``BLOCK_ROWS`` rows of doubles, their dimension ``d``, and who uses them.
+
+    ``used`` holds one byte per point and sample: 1 where the sample contains the point.
+    """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for start in range(0, len(pdf), BLOCK_ROWS):
-                rows = np.stack(pdf[vec].to_numpy()[start:start + BLOCK_ROWS])
-                yield pd.DataFrame({"block": [rows.astype(float).tobytes()], "d": [rows.shape[1]]})
+                part = pdf.iloc[start:start + BLOCK_ROWS]
+                rows, used = np.stack(part["vec"].to_numpy()), np.stack(part["samples"].to_numpy())
+                yield pd.DataFrame({"block": [rows.astype(float).tobytes()], "d": [rows.shape[1]],
+                                    "used": [used.astype(np.uint8).tobytes()]})
 
-    return points.select(vec).mapInPandas(pack, "block binary, d int")
+    samples = F.col("samples") if "samples" in points.columns else F.array(F.lit(True))
+    return points.select("vec", samples.alias("samples")).mapInPandas(pack, "block binary, d int, used binary")
 
 
 def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -44,7 +50,7 @@ def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(flat, 0.0)
 
 
-def draw_centres(blocks: DataFrame, d: int, drawn: np.ndarray, seeds: Sequence[int]) -> np.ndarray:
+def draw_centres(blocks: DataFrame, d: int, drawn: np.ndarray, seeds: Sequence[int], sample: np.ndarray) -> np.ndarray:
     """One more starting centre per restart; ``drawn`` holds those before it (restarts × so far × d).
 
     The point with the smallest exponential variate divided by its weight is a draw by weight,
@@ -54,11 +60,13 @@ def draw_centres(blocks: DataFrame, d: int, drawn: np.ndarray, seeds: Sequence[i
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for raw in pdf["block"]:
+            for raw, flags in zip(pdf["block"], pdf["used"]):
                 x, content = np.frombuffer(raw).reshape(-1, d), zlib.crc32(raw)
+                used = np.frombuffer(flags, np.uint8).reshape(len(x), -1)
                 found = []
                 for r, seed in enumerate(seeds):
                     weight = squared_distances(x, drawn[r]).min(axis=1) if step else np.ones(len(x))
+                    weight = weight * used[:, sample[r]]
                     chance = np.random.default_rng([content, step, seed]).exponential(size=len(x))
                     race = np.divide(chance, weight, out=np.full(len(x), np.inf), where=weight > 0)
                     first = race.argmin()
@@ -71,7 +79,7 @@ def draw_centres(blocks: DataFrame, d: int, drawn: np.ndarray, seeds: Sequence[i
     return np.concatenate([drawn, new[:, None]], axis=1)
 
 
-def assignment_sums(blocks: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def assignment_sums(blocks: DataFrame, centres: np.ndarray, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Points, squared distance and vector sum of each centre's nearest points, for all restarts."""
     restarts, k, d = centres.shape
     flat = centres.reshape(-1, d)
@@ -80,11 +88,12 @@ def assignment_sums(blocks: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(flat), len(names)))
         for pdf in batches:
-            for raw in pdf["block"]:
+            for raw, flags in zip(pdf["block"], pdf["used"]):
                 x = np.frombuffer(raw).reshape(-1, d)
+                used = np.frombuffer(flags, np.uint8).reshape(len(x), -1)[:, sample].astype(float)
                 distance = squared_distances(x, flat).reshape(len(x), restarts, k)
                 member = np.zeros_like(distance)
-                np.put_along_axis(member, distance.argmin(axis=2)[..., None], 1.0, axis=2)
+                np.put_along_axis(member, distance.argmin(axis=2)[..., None], used[..., None], axis=2)
                 cost = (member * distance).sum(axis=0).reshape(-1)
                 member = member.reshape(len(x), -1)
                 total += np.column_stack([member.sum(axis=0), cost, member.T @ x])
@@ -97,9 +106,13 @@ def assignment_sums(blocks: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
             table[:, 2:].reshape(restarts, k, d))
 
 
-def fit_restarts(points: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 300) -> list[Fit]:
+def fit_restarts(points: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 300,
+                 samples: Sequence[int] | None = None) -> list[Fit]:
     """One k-means fit per seed over all rows of ``points`` (column ``vec``); none when there are no rows.
 
+    To fit samples of the rows in the same passes, give ``points`` a column ``samples`` of
+    flags, one per sample, and name the sample of each seed.
+
     A fit ends when no centre moves by more than ``MOVE_TOLERANCE``, or after ``max_iter`` passes.
     With fewer distinct points than ``k``, some centres coincide.
     """
@@ -108,13 +121,14 @@ def fit_restarts(points: DataFrame, k: int, seeds: Sequence[int], max_iter: int
     if first is None:
         blocks.unpersist()
         return []
+    sample = np.array(samples if samples is not None else [0] * len(seeds))
     centres = np.zeros((len(seeds), 0, first["d"]))
     for _ in range(k):
-        centres = draw_centres(blocks, first["d"], centres, seeds)
+        centres = draw_centres(blocks, first["d"], centres, seeds, sample)
     fits: list[Fit | None] = [None] * len(seeds)
     active = np.arange(len(seeds))
     for passes in range(1, max_iter + 1):
-        n, cost, sums = assignment_sums(blocks, centres[active])
+        n, cost, sums = assignment_sums(blocks, centres[active], sample[active])
         moved = np.where(n[..., None] > 0, sums / np.maximum(n, 1)[..., None], centres[active])
         done = np.linalg.norm(moved - centres[active], axis=2).max(axis=1) <= MOVE_TOLERANCE
         if passes == max_iter:

@@ -26,7 +26,7 @@ from maternis.operators.components import connected_components
 from maternis.operators.kmeans import fit_restarts, squared_distances
 from maternis.operators.pairwise import nearest, pairs_within
 from maternis.operators.quantiles import exact_quantiles
-from maternis.operators.sampling import select_smallest, stratified_split
+from maternis.operators.sampling import stratified_split
 from maternis.plans.matrix import apply_matrix_model, fitted_features, store_root
 from maternis.plans.vectors import validity_of
 from maternis.session import ensure_checkpoint_dir
@@ -415,14 +415,14 @@ def seed_stability(spark: SparkSession, base_dir: str, ks: tuple[int, ...] = (3,
 def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: int = 30, share: float = 0.9) -> DataFrame:
     """2.5 and 97.5 percentiles of indices over ``draws`` refits on 90 % subsamples without replacement."""
     pts = component_points(spark, base_dir)
-    n = pts.count()
-    wanted = spark.range(1).select(F.lit(int(round(share * n))).cast("bigint").alias("m"))
-    def one(draw: int) -> dict:
-        sub = select_smallest(pts, [], ["id"], 500 + draw, wanted).where("selected").drop("selected")
-        centres, _, _ = kmeans_best(sub, k, REFIT_RESTARTS)
-        return indices_row(labelled(sub, centres))
-
-    fits = in_parallel(one, list(range(draws)))
+    chance = {f"h{i}": F.shiftrightunsigned(F.xxhash64(F.lit(500 + i), "id"), 12).cast("double") for i in range(draws)}
+    limits = {r["feature"]: r["value"] for r in exact_quantiles(pts.select(*[h.alias(c) for c, h in chance.items()]), [],
+                                                                list(chance), [share]).collect()}
+    drawn = [h <= F.lit(limits[c]) for c, h in chance.items()]
+    fits = fit_restarts(pts.withColumn("samples", F.array(*drawn)), k, range(draws * REFIT_RESTARTS),
+                        samples=[i // REFIT_RESTARTS for i in range(draws * REFIT_RESTARTS)])
+    best = [min(fits[i:i + REFIT_RESTARTS], key=lambda f: f.inertia) for i in range(0, len(fits), REFIT_RESTARTS)]
+    fits = in_parallel(lambda draw: indices_row(labelled(pts.where(draw[0]), draw[1].centres)), list(zip(drawn, best)))
     values = {key: [f[key] for f in fits if f[key] is not None]
               for key in ("silhouette", "inertia", "calinski_harabasz", "davies_bouldin")}
     rows = [(key, float(np.percentile(xs, 2.5)), float(np.percentile(xs, 97.5)), len(xs)) for key, xs in values.items() if xs]
