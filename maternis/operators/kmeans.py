@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
-MOVE_TOLERANCE = 1e-4
+MOVE_TOLERANCE = 1e-4   # squared movement of all centres, relative to the variance within clusters
+NOWHERE = 1e100     # coordinates of a centre that a fit with fewer clusters does not use
 
 
 @dataclass
@@ -106,14 +107,14 @@ def assignment_sums(blocks: DataFrame, centres: np.ndarray, sample: np.ndarray)
             table[:, 2:].reshape(restarts, k, d))
 
 
-def fit_restarts(points: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 300,
+def fit_restarts(points: DataFrame, k: int | Sequence[int], seeds: Sequence[int], max_iter: int = 300,
                  samples: Sequence[int] | None = None) -> list[Fit]:
     """One k-means fit per seed over all rows of ``points`` (column ``vec``); none when there are no rows.
 
-    To fit samples of the rows in the same passes, give ``points`` a column ``samples`` of
+    ``k`` may differ by seed.  To fit samples of the rows in the same passes, give ``points`` a column ``samples`` of
     flags, one per sample, and name the sample of each seed.
 
-    A fit ends when no centre moves by more than ``MOVE_TOLERANCE``, or after ``max_iter`` passes.
+    A fit ends when its centres hardly move (``MOVE_TOLERANCE``), or after ``max_iter`` passes.
     With fewer distinct points than ``k``, some centres coincide.
     """
     blocks = pack_points(points).persist()
@@ -123,18 +124,21 @@ def fit_restarts(points: DataFrame, k: int, seeds: Sequence[int], max_iter: int
         return []
     sample = np.array(samples if samples is not None else [0] * len(seeds))
     centres = np.zeros((len(seeds), 0, first["d"]))
-    for _ in range(k):
+    clusters = np.array([k] * len(seeds) if isinstance(k, int) else k)
+    for step in range(clusters.max()):
         centres = draw_centres(blocks, first["d"], centres, seeds, sample)
+        centres[clusters <= step, step] = NOWHERE
     fits: list[Fit | None] = [None] * len(seeds)
     active = np.arange(len(seeds))
     for passes in range(1, max_iter + 1):
         n, cost, sums = assignment_sums(blocks, centres[active], sample[active])
         moved = np.where(n[..., None] > 0, sums / np.maximum(n, 1)[..., None], centres[active])
-        done = np.linalg.norm(moved - centres[active], axis=2).max(axis=1) <= MOVE_TOLERANCE
+        variance = cost / np.maximum(n.sum(axis=1), 1) / first["d"]
+        done = ((moved - centres[active]) ** 2).sum(axis=(1, 2)) <= MOVE_TOLERANCE * variance
         if passes == max_iter:
             done[:] = True
         for i in np.flatnonzero(done):
-            fits[active[i]] = Fit(centres[active[i]].copy(), float(cost[i]), seeds[active[i]])
+            fits[active[i]] = Fit(centres[active[i], :clusters[active[i]]].copy(), float(cost[i]), seeds[active[i]])
         centres[active] = moved
         active = active[~done]
         if not len(active):

@@ -11,6 +11,7 @@ clustering links core points through a sparse radius graph.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maternis.operators.components import connected_components
-from maternis.operators.kmeans import fit_restarts, squared_distances
+from maternis.operators.kmeans import Fit, fit_restarts, squared_distances
 from maternis.operators.pairwise import nearest, pairs_within
 from maternis.operators.quantiles import exact_quantiles
 from maternis.operators.sampling import stratified_split
@@ -142,9 +143,15 @@ def component_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/points")
 
 
-def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1, max_iter: int = MAX_ITER):
+def kmeans_scan(pts: DataFrame, ks: Sequence[int], restarts: int, seed: int = 1) -> dict[int, Fit]:
+    """Best of ``restarts`` fits (lowest inertia) for every number of clusters, all in the same passes."""
+    fits = fit_restarts(pts, [k for k in ks for _ in range(restarts)], [*range(seed, seed + restarts)] * len(ks), MAX_ITER)
+    return {k: min(fits[i * restarts:(i + 1) * restarts], key=lambda f: (f.inertia, f.seed)) for i, k in enumerate(ks)}
+
+
+def kmeans_best(pts: DataFrame, k: int, restarts: int, seed: int = 1) -> tuple[np.ndarray, float, int]:
     """Best of ``restarts`` fits (lowest inertia) as ``(centres, inertia, seed)``."""
-    best = min(fit_restarts(pts, k, range(seed, seed + restarts), max_iter), key=lambda f: (f.inertia, f.seed))
+    best = kmeans_scan(pts, [k], restarts, seed)[k]
     return best.centres, best.inertia, best.seed
 
 
@@ -186,11 +193,9 @@ def kmeans_k_scan(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
     """Inertia, silhouette, Calinski-Harabasz, Davies-Bouldin and elbow drop for K = 2..10."""
     pts = component_points(spark, base_dir)
 
-    def one(k: int) -> dict:
-        return indices_row(labelled(pts, kmeans_best(pts, k, restarts)[0]))
-
     ks = list(range(k_min, k_max + 1))
-    results = in_parallel(one, ks)
+    fits = kmeans_scan(pts, ks, restarts)
+    results = in_parallel(lambda k: indices_row(labelled(pts, fits[k].centres)), ks)
     rows, prev = [], None
     for k, v in zip(ks, results):
         drop = None if prev is None else 100.0 * (prev - v["inertia"]) / prev
@@ -210,22 +215,22 @@ def gap_statistic(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
         *[F.min(f"x{i}").alias(f"lo{i}") for i in range(d)], *[F.max(f"x{i}").alias(f"hi{i}") for i in range(d)]
     ).first()
 
+    parts = pts.rdd.getNumPartitions()
+
     def reference(b: int) -> DataFrame:
-        return spark.range(n).select(F.array(*[
+        return spark.range(0, n, 1, parts).select(F.array(*[
             F.lit(box[f"lo{i}"]) + F.rand(seed * 1000 + b * 31 + i) * F.lit(box[f"hi{i}"] - box[f"lo{i}"])
             for i in range(d)]).alias("vec"))
 
-    def log_w(job: tuple[int, int]) -> float:
-        k, b = job
+    def log_inertia(b: int) -> dict[int, float]:
         data, restarts = (pts, REFIT_RESTARTS) if b < 0 else (reference(b), REFERENCE_RESTARTS)
-        return math.log(kmeans_best(data, k, restarts)[1])
+        return {k: math.log(fit.inertia) for k, fit in kmeans_scan(data, range(k_min, k_max + 1), restarts).items()}
 
-    jobs = [(k, b) for k in range(k_min, k_max + 1) for b in range(-1, references)]
-    logs = dict(zip(jobs, in_parallel(log_w, jobs)))
+    of_data, *of_references = in_parallel(log_inertia, list(range(-1, references)))
     rows = []
     for k in range(k_min, k_max + 1):
-        ref_logs = [logs[(k, b)] for b in range(references)]
-        gap = float(np.mean(ref_logs) - logs[(k, -1)])
+        ref_logs = [logs[k] for logs in of_references]
+        gap = float(np.mean(ref_logs) - of_data[k])
         s = float(np.std(ref_logs) * math.sqrt(1 + 1.0 / references))
         rows.append((k, gap, s))
     choice = next((k for (k, g, _), (_, g1, s1) in zip(rows, rows[1:]) if g >= g1 - s1), max(rows, key=lambda r: r[1])[0])

@@ -29,6 +29,13 @@ def test_a_fit_of_a_sample_reads_only_its_rows(spark):
     assert np.allclose(whole.centres[0], x.mean(axis=0)) and np.allclose(part.centres[0], x[labels != 2].mean(axis=0))
 
 
+def test_fits_of_different_sizes_share_passes(spark):
+    _, _, points = blobs(spark)
+    together = fit_restarts(points, [2, 3], [5, 6])
+    alone = fit_restarts(points, 2, [5])[0], fit_restarts(points, 3, [6])[0]
+    assert all(np.allclose(a.centres, b.centres) and np.isclose(a.inertia, b.inertia) for a, b in zip(together, alone))
+
+
 def test_odd_inputs_of_a_fit(spark):
     same = spark.createDataFrame([([1.0, 2.0],)] * 5, "vec array<double>")
     assert np.allclose(fit_restarts(same, 3, [1])[0].centres, [1.0, 2.0]) and fit_restarts(same, 3, [1])[0].inertia == 0
