@@ -18,7 +18,7 @@ in full.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -26,6 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from maternis.llm.work import full_text, read_table, work_table
 from maternis.operators.components import connected_components
@@ -60,15 +61,17 @@ def simhash(text: str, words_per_shingle: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * set_bits > len(hashes)).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row; null texts are empty."""
+def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and ``bits`` (the fingerprint as a signed long) of every row; null texts are empty."""
+    texts = docs.select(F.col("doc_id").cast("long"), *keep, full_text().alias("text"))
+    kept = ["doc_id", *keep]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [simhash(t.as_py(), words_per_shingle) for t in batch["text"]]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "bits": pa.array(bits, pa.int64())})
+            yield pa.RecordBatch.from_pydict({c: batch[c] for c in kept} | {"bits": pa.array(bits, pa.int64())})
 
-    return docs.select(F.col("doc_id").cast("long"), full_text().alias("text")).mapInArrow(rows, "doc_id long, bits long")
+    return texts.mapInArrow(rows, StructType([*texts.schema[:-1], StructField("bits", LongType())]))
 
 
 def bit_correlations(prints: DataFrame) -> np.ndarray:
@@ -231,6 +234,24 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row, with all its columns, of every group of near-duplicates; a row like no other is a group of its own.
+
+    The row with the smallest id stays.  Null ids come last, and rows that share an
+    id are told apart by a hash of all columns.  Of equal rows one stays.
+    """
+    row_hash = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])  # the hash alone skips nulls
+    rows = docs.withColumn("row_hash", row_hash)
+    prints = work_table(fingerprints(rows, words_per_shingle, keep=["row_hash"]), "simhash-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash")).alias("first")
+    distinct = work_table(prints.groupBy("bits").agg(first), "simhash-distinct")
+    reached = connected_components(near_links(distinct, distance)).withColumnRenamed("node", "bits")
+    kept = distinct.join(reached, "bits", "left").groupBy(F.coalesce("component", "bits")).agg(F.min("first").alias("first")) \
+        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.row_hash").alias("kept_hash"))
+    same = (F.col("row_hash") == F.col("kept_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id"))
+    return rows.join(kept, same, "left_semi").select(docs.columns).distinct()
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, so that one text of each group can be kept."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from maternis.llm import bpe, byte_shards, decontamination, line_dedup, piecewise_hash, quality, simhash_groups, \
     substring_dedup, token_counts, warc_archive
 
@@ -157,6 +158,16 @@ def test_probes_find_every_close_pair(spark):
     assert all(frozenset(map(simhash_groups.signed, pair)) in found for pair in zip(values[:300], values[300:]))
 
 
+def test_one_row_of_each_group_stays(spark):
+    near, other, lone = sentence(1, 400), sentence(2, 400), sentence(3, 400)
+    rows = [(5, near, "en"), (5, near, "en"), (5, near + " end", "en"), (4, near, None), (4, near, "en"),  # one group
+            (5, other, "en"), (None, other, "en"),  # a group that shares an id with the first
+            (None, lone, "en"), (None, sentence(4, 400), None), (None, sentence(4, 400), None), (5, sentence(5, 400), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 5 and set(kept) - {rows[3], rows[4]} == {rows[5], rows[7], rows[8], rows[10]}
+
+
 def test_benchmark_items_are_found_and_clean_text_stays(spark, docs, texts):
     items = spark.createDataFrame([(1, ITEM), (2, "never seen in any of these texts at all"), (3, None), (4, "")], "item_id long, text string")
     hits = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated_windows(docs, items).collect()}
