@@ -1,6 +1,7 @@
 """Training documents that contain benchmark items.
 
-A benchmark item is compared with windows of its own size.  Windows start where
+A benchmark item is compared with windows of its own size; a document shorter than
+the item is one window.  Windows start where
 a document shares a word shingle with some item, at the distance the shingle has
 from that item's start; a window without a common shingle can't be alike.
 Each window gets a SimHash of its shingles, weighted by how often they occur.
@@ -82,7 +83,7 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, min_similarity:
         .dropDuplicates(DOCUMENT).select(*DOCUMENT, "windows", shingles(F.col("text")).alias("hashes")) \
         .select(*DOCUMENT, "hashes", F.explode("windows").alias("w")).select(*DOCUMENT, "hashes", "w.*") \
         .withColumn("start", F.greatest(F.lit(0), F.least("start", F.size("hashes") - F.col("size")))) \
-        .select(*DOCUMENT, "start", "size", F.slice("hashes", F.col("start") + 1, F.col("size")).alias("hashes"))
+        .select(*DOCUMENT, "start", "size", F.least("size", F.size("hashes")).alias("window_size"), F.slice("hashes", F.col("start") + 1, F.col("size")).alias("hashes"))
 
     index = items.select("item_id", "item_hashes", F.size("item_hashes").alias("size"), simhash(F.col("item_hashes")).alias("item_bits"))
     probes = index.select("item_id", "size", "item_bits", F.posexplode(blocks(F.col("item_bits"))).alias("block", "value"))
@@ -92,12 +93,12 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, min_similarity:
         .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= MAX_DISTANCE) \
         .dropDuplicates([*DOCUMENT, "start", "size", "item_id"])
 
-    pair = [*DOCUMENT, "start", "size", "item_id"]
+    pair = [*DOCUMENT, "start", "size", "window_size", "item_id"]
     weights = item_shingles.groupBy("item_id", "hash").agg(F.count("*").alias("item_weight"))
     common = candidates.select(*pair, F.explode("hashes").alias("hash")).groupBy(*pair, "hash").agg(F.count("*").alias("weight")) \
         .join(small(weights, n_shingles), ["item_id", "hash"]) \
         .groupBy(*pair).agg(F.sum(F.least("weight", "item_weight")).alias("common"))
-    alike = common.withColumn("similarity", F.col("common") / (2 * F.col("size") - F.col("common"))) \
+    alike = common.withColumn("similarity", F.col("common") / (F.col("size") + F.col("window_size") - F.col("common"))) \
         .where(F.col("similarity") >= min_similarity)
     return alike.groupBy(*DOCUMENT, "item_id").agg(
         F.max("similarity").alias("similarity"), F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("first_shingle"))

@@ -168,6 +168,15 @@ def test_one_row_of_each_group_stays(spark):
     assert len(kept) == 5 and set(kept) - {rows[3], rows[4]} == {rows[5], rows[7], rows[8], rows[10]}
 
 
+def test_a_shortened_benchmark_item_is_found(spark):
+    words = [f"term{i}" for i in range(24)]  # 20 shingles; the first 21 words have 17 of them
+    docs = spark.createDataFrame([(1, " ".join(words[:21])), (2, " ".join(words[:19])), (3, " ".join(words[3:]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = {r["doc_id"]: r["similarity"] for r in decontamination.contaminated_windows(docs, items).collect()}
+    assert found == {1: 17 / 20, 3: 17 / 20}
+    assert [r["doc_id"] for r in decontamination.remove_contaminated(docs, items).collect()] == [2]
+
+
 def test_benchmark_items_are_found_and_clean_text_stays(spark, docs, texts):
     items = spark.createDataFrame([(1, ITEM), (2, "never seen in any of these texts at all"), (3, None), (4, "")], "item_id long, text string")
     hits = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated_windows(docs, items).collect()}
