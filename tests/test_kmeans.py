@@ -49,6 +49,15 @@ def test_validity_indices_by_hand(spark):
     assert np.isclose(found["calinski_harabasz"], 16 / (4 / 2)) and np.isclose(found["davies_bouldin"], 2 / 4)
 
 
+def test_validity_indices_of_very_many_labels(spark):
+    k = 10_050  # label i has the points 10 i and 10 i + 2
+    points = spark.range(2 * k).selectExpr("id", "array(double(10 * (id div 2) + 2 * (id % 2))) AS vec", "int(id div 2) AS label")
+    found = validity_of(points)
+    assert (found["n"], found["k"], found["inertia"]) == (2 * k, k, 2.0 * k)
+    between = 2 * 100 * k * (k * k - 1) / 12
+    assert np.isclose(found["calinski_harabasz"], between / (k - 1) / 2) and np.isclose(found["davies_bouldin"], 2 / 10)
+
+
 def test_ward_merges_the_closest_first():
     merges = ward_merges(np.array([[0.0], [1.0], [10.0], [12.0]]), np.ones(4))
     assert [m[:2] for m in merges] == [(0, 1), (2, 3), (4, 5)] and np.isclose(merges[0][2], 1.0)
