@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +35,8 @@ MOST_PASSES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 KEY_BITS = 60
-PART_BITS = 16
+#: Low bits of the key that are left open after each step of the search for a cut.
+CUT_STEPS = (52, 44, 36, 0)
 SEED = 42
 
 
@@ -98,18 +100,18 @@ def of_source(df: DataFrame, per_source: DataFrame, *also: str) -> DataFrame:
 def find_cuts(sized: DataFrame, wanted: DataFrame) -> DataFrame:
     """``source``, ``cut_key`` and ``cut_words``: where the ``rest`` words of a source's last pass end.
 
-    Documents before the key are taken whole; those at it give ``cut_words`` each.
+    Documents before the key are taken whole; those at it give ``cut_words`` each.  Each step
+    sums the words of at most 256 ranges per source and goes on inside the one that holds the end.
     """
-    def reaches(counted: DataFrame, at: str) -> DataFrame:
-        upto = F.sum("words").over(Window.partitionBy("source").orderBy(at))
-        return counted.withColumn("upto", upto).where("upto >= rest and upto - words < rest") \
-            .withColumn("rest", F.expr("rest - upto + words"))
-
-    parted = sized.withColumn("part", F.shiftright("key", KEY_BITS - PART_BITS))
-    parts = reaches(of_source(parted.groupBy("source", "part").agg(F.sum("size").alias("words")), wanted), "part")
-    keys = of_source(parted, parts.select("source", "part", "rest"), "part") \
-        .groupBy("source", "key", "rest").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
-    return reaches(keys, "key").select("source", F.col("key").alias("cut_key"), F.expr("rest div n").alias("cut_words"))
+    reached = wanted.withColumn("at", F.lit(0).cast("long"))
+    for whole, width in pairwise((KEY_BITS, *CUT_STEPS)):
+        inside = of_source(sized.withColumn("at", F.shiftright("key", whole)), reached.select("source", "at", "rest"), "at")
+        counted = inside.groupBy("source", "rest", F.shiftright("key", width).alias("at")) \
+            .agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+        upto = F.sum("words").over(Window.partitionBy("source").orderBy("at"))
+        reached = counted.withColumn("upto", upto).where("upto >= rest and upto - words < rest") \
+            .select("source", "at", F.expr("rest - upto + words").alias("rest"), "n")
+    return reached.select("source", F.col("at").alias("cut_key"), F.expr("rest div n").alias("cut_words"))
 
 
 def write_mix(docs: DataFrame, path: str, weigh: Callable[[int], Sequence[float]] = repeating_weights,
@@ -136,11 +138,13 @@ def write_mix(docs: DataFrame, path: str, weigh: Callable[[int], Sequence[float]
     wanted = spark.createDataFrame([r for r in rests if r[1]], "source string, rest long")
     cuts = {r["source"]: (r["cut_key"], r["cut_words"]) for r in find_cuts(sized, wanted).collect()}
     blocks = [math.ceil(goal * shards * BLOCKS_PER_SHARD / sum(goals)) if goal else 0 for goal in goals]
-    recipe = spark.createDataFrame(
+    # written, so that Spark knows their sizes and sends the texts nowhere to meet them
+    recipe = work_table(spark.createDataFrame(
         [(r["source"], i, r["n"], target, goal // max(r["n"], 1), *cuts.get(r["source"], (-1, 0)), n)
          for i, (r, target, goal, n) in enumerate(zip(sources, targets, goals, blocks))],
-        "source string, number int, source_size long, target double, passes long, cut_key long, cut_words long, blocks long")
-    dealt = spark.createDataFrame(deal_blocks(blocks, shards) if blocks else [], "number int, block long, shard int")
+        "source string, number int, source_size long, target double, passes long, cut_key long, cut_words long, blocks long"),
+        "mix-recipe")
+    dealt = work_table(spark.createDataFrame(deal_blocks(blocks, shards) if blocks else [], "number int, block long, shard int"), "mix-blocks")
 
     columns = [c for c in docs.columns if c != "text"]
     texts = docs.select(F.struct(*columns).alias("document"), F.col("source").cast("string").alias("source"),
