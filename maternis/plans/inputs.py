@@ -24,6 +24,6 @@ def facilities(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -
     return landing.land_facilities(read_table(spark, base_dir, "facilities"), keep)
 
 
-def nutrition_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+def nutrition_visits(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return landing.land_nutrition_visits(read_table(spark, base_dir, "nutrition_visits"),
-                                         read_table(spark, base_dir, "nutrition_csv"))
+                                         read_table(spark, base_dir, "nutrition_csv"), keep)

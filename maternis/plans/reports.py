@@ -11,38 +11,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maternis.functions.codes import municipality_code
+from maternis.functions.codes import file_parses, municipality_code
 from maternis.plans import inputs
+from maternis.session import work_dir
+from maternis.sources.staging import stage_system
+from maternis.tables import read_table
 
 # Unit types that count as hospitals: general hospital, specialised hospital, maternity, birth centre.
 HOSPITAL_UNIT_TYPES = ("05", "07", "15", "61")
+SOURCE = ("source_file",)
 # Procedure code of an outpatient prenatal consultation.
 PRENATAL_CONSULTATION = "0301010072"
 
 
-def land_procedures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed procedure lines as they enter staging."""
-    return inputs.procedures(spark, base_dir)
+def land(spark: SparkSession, base_dir: str, system: str, typed: DataFrame, staging_root: str | None) -> DataFrame:
+    """Load the files of a system that aren't staged yet; all its staged rows.
+
+    Without ``staging_root`` everything is staged anew, in a folder of its own.
+    """
+    return stage_system(system, read_table(spark, base_dir, system), file_parses(system), typed,
+                        staging_root or work_dir(spark, "staging"))
+
+
+def land_procedures(spark: SparkSession, base_dir: str, staging_root: str | None = None) -> DataFrame:
+    """Stage prenatal procedure lines."""
+    return land(spark, base_dir, "procedures", inputs.procedures(spark, base_dir, SOURCE), staging_root)
 
 
-def land_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed notifications in pregnancy as they enter staging."""
-    return inputs.notifications(spark, base_dir)
+def land_notifications(spark: SparkSession, base_dir: str, staging_root: str | None = None) -> DataFrame:
+    """Stage notifications in pregnancy."""
+    return land(spark, base_dir, "notifications", inputs.notifications(spark, base_dir, SOURCE), staging_root)
 
 
-def land_maternal_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed obstetric deaths as they enter staging."""
-    return inputs.maternal_deaths(spark, base_dir)
+def land_maternal_deaths(spark: SparkSession, base_dir: str, staging_root: str | None = None) -> DataFrame:
+    """Stage obstetric deaths."""
+    return land(spark, base_dir, "maternal_deaths", inputs.maternal_deaths(spark, base_dir, SOURCE), staging_root)
 
 
-def land_facilities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed facility snapshots as they enter staging."""
-    return inputs.facilities(spark, base_dir)
+def land_facilities(spark: SparkSession, base_dir: str, staging_root: str | None = None) -> DataFrame:
+    """Stage facility snapshots."""
+    return land(spark, base_dir, "facilities", inputs.facilities(spark, base_dir, SOURCE), staging_root)
 
 
-def land_nutrition_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nutrition visits of both formats in one typed schema."""
-    return inputs.nutrition_visits(spark, base_dir)
+def land_nutrition_visits(spark: SparkSession, base_dir: str, staging_root: str | None = None) -> DataFrame:
+    """Stage nutrition visits of both formats in one typed schema."""
+    raw = [read_table(spark, base_dir, t).select("source_file") for t in ("nutrition_visits", "nutrition_csv")]
+    return stage_system("nutrition_visits", raw[0].union(raw[1]), file_parses("nutrition_visits") | file_parses("nutrition_csv"),
+                        inputs.nutrition_visits(spark, base_dir, SOURCE), staging_root or work_dir(spark, "staging"))
 
 
 def notifications_by_disease_year(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -127,11 +127,6 @@ def build_territory_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     return territory_risk(spark, base_dir)
 
 
-def write_territory_risk(table: DataFrame, path: str) -> None:
-    """Replace the territory risk table as a whole (a rerun gives the same table)."""
-    table.write.mode("overwrite").partitionBy("ano").parquet(path)
-
-
 def territory_features(territory: DataFrame) -> DataFrame:
     """The per municipality-year features that online scoring looks up."""
     return territory.select(
@@ -145,8 +140,3 @@ def territory_features(territory: DataFrame) -> DataFrame:
 def publish_territory_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published scoring features per municipality-year."""
     return territory_features(territory_risk(spark, base_dir))
-
-
-def write_territory_features(features: DataFrame, path: str) -> None:
-    """Replace the published feature table as a whole."""
-    features.write.mode("overwrite").parquet(path)

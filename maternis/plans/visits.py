@@ -99,11 +99,6 @@ def build_visit_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return visit_features(spark, base_dir)
 
 
-def write_visit_features(features: DataFrame, path: str) -> None:
-    """Replace the feature table as a whole."""
-    features.write.mode("overwrite").partitionBy("ano").parquet(path)
-
-
 def visit_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits per year kept and removed at each cleaning step."""
     visits = visits_in_window(spark, base_dir)

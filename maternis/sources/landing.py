@@ -121,7 +121,7 @@ NUTRITION_COLUMNS = (
 )
 
 
-def land_nutrition_visits(parquet_rows: DataFrame, csv_rows: DataFrame) -> DataFrame:
+def land_nutrition_visits(parquet_rows: DataFrame, csv_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed schema over the Parquet and CSV formats of nutrition visits."""
     from_parquet = parquet_rows.where(file_parses("nutrition_visits")).select(
         F.lit("parquet").alias("source"),
@@ -136,8 +136,9 @@ def land_nutrition_visits(parquet_rows: DataFrame, csv_rows: DataFrame) -> DataF
         F.col("nu_imc_pre_gestacional").cast("double").alias("nu_imc_pre_gestacional"),
         "co_raca_cor",
         "nu_escolaridade",
+        *keep,
     )
-    return from_parquet.unionByName(land_nutrition_csv(csv_rows))
+    return from_parquet.unionByName(land_nutrition_csv(csv_rows, keep))
 
 
 def land_nutrition_csv(csv_rows: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:

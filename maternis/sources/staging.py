@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maternis.session import ensure_checkpoint_dir
@@ -68,29 +68,35 @@ def load_system(
     raw: DataFrame,
     typed: DataFrame,
     staging_root: str,
-    partition_cols: tuple[str, ...] = ("ano", "file_state"),
+    partition_cols: tuple[str, ...] | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
     """Load the typed rows of files not registered yet; returns ``(source_file, rows)`` loaded.
 
     ``raw`` is the landed table (it carries ``source_file`` and ``row_id``),
-    ``typed`` the output of the system's ``land_*`` transform (keyed by
-    ``row_id``).  ``max_files`` bounds the work of one run; the rest is taken by
-    the next run.
+    ``typed`` the output of the system's ``land_*`` transform, which carries
+    ``source_file`` or else is matched by ``row_id``.  It is partitioned by year, and by
+    state where it has one.  ``max_files`` bounds the work of one run; the rest is
+    taken by the next run.
     """
+    partition_cols = partition_cols or tuple(c for c in ("ano", "file_state") if c in typed.columns)
     known = registered_files(spark, staging_root, system)
     pending = raw.select("source_file").distinct().join(known, "source_file", "left_anti")
     if max_files is not None:
         pending = pending.orderBy("source_file").limit(max_files)
     pending = pending.cache()
-    batch = pending.agg(F.sha2(F.concat_ws("|", F.sort_array(F.collect_list("source_file"))), 256)
-                        .alias("b"), F.count("*").alias("n")).first()
+    sums = [F.sum(F.xxhash64(F.lit(salt), "source_file").cast("decimal(38,0)")) for salt in (1, 2)]
+    batch = pending.agg(F.sha2(F.concat_ws("|", F.count("*"), *sums), 256).alias("b"), F.count("*").alias("n")).first()
     if batch["n"] == 0:
         pending.unpersist()
         return spark.createDataFrame([], "source_file STRING, rows BIGINT")
     batch_id = batch["b"][:20]
-    rows = typed.join(raw.select("row_id", "source_file").join(pending, "source_file", "left_semi"),
-                      "row_id", "left_semi")
+    if "source_file" in typed.columns:
+        rows = typed.join(pending, "source_file", "left_semi")
+    else:
+        rows = typed.join(raw.select("row_id", "source_file").join(pending, "source_file", "left_semi"), "row_id", "left_semi")
+    # One writer per partition folder; adaptive execution splits large ones and joins small ones.
+    rows = rows.hint("rebalance", *partition_cols)
     (rows.write.mode("overwrite").partitionBy(*partition_cols)
      .parquet(f"{staging_root}/{system}/batch={batch_id}"))
     ensure_checkpoint_dir(spark)
@@ -105,7 +111,7 @@ def load_system(
     return report
 
 
-def read_staged(spark: SparkSession, staging_root: str, system: str) -> DataFrame:
+def read_staged(spark: SparkSession, staging_root: str, system: str) -> DataFrame | None:
     """The visible staging rows of ``system``: registered batches only."""
     path = f"{staging_root}/{system}"
     batches = registered_files(spark, staging_root, system).select("batch").distinct()
@@ -120,6 +126,19 @@ def unparsed_files(raw: DataFrame, parses) -> DataFrame:
     return raw.where(~parses).groupBy("source_file").agg(F.count("*").alias("rows"))
 
 
+def stage_system(system: str, raw: DataFrame, parses: Column, typed: DataFrame, staging_root: str) -> DataFrame:
+    """Load what isn't registered yet, report files whose names don't parse, and return all staged rows.
+
+    The report lies in ``_unparsed/<system>``.  ``typed`` carries ``source_file``, which the result leaves out.
+    """
+    spark = raw.sparkSession
+    load_system(spark, system, raw.where(parses), typed, staging_root)
+    unparsed_files(raw, parses).write.mode("overwrite").parquet(f"{staging_root}/_unparsed/{system}")
+    staged = read_staged(spark, staging_root, system)
+    wanted = [f for f in typed.schema if f.name != "source_file"]
+    # Partition columns are read back from folder names, with types guessed from them.
+    return typed.limit(0).drop("source_file") if staged is None else staged.select(*[F.col(f.name).cast(f.dataType) for f in wanted])
+
 
 def register_without_loading(spark: SparkSession, staging_root: str, system: str, raw: DataFrame) -> DataFrame:
     """Record the landed files of ``system`` as loaded without staging them (files already loaded elsewhere)."""
