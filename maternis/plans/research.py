@@ -20,12 +20,12 @@ import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maternis.operators.components import connected_components
 from maternis.operators.kmeans import Fit, fit_restarts, squared_distances
-from maternis.operators.pairwise import nearest, pairs_within
+from maternis.operators.pairwise import counts_within, linked_marks, nearest
 from maternis.operators.quantiles import exact_quantiles
 from maternis.operators.sampling import stratified_split
 from maternis.plans.matrix import apply_matrix_model, fitted_features, store_root
@@ -298,24 +298,33 @@ def ward_microcluster_partition(spark: SparkSession, base_dir: str) -> DataFrame
     return ward_partition(component_points(spark, base_dir)).drop("id", "vec")
 
 
+def grid_cell(radius: float) -> Column:
+    """Number of the grid cell of ``vec``; any two points of one cell are within ``radius``.
+
+    So a cell links its core points without a row for each pair.
+    """
+    side = F.lit(radius) * (1 - 1e-9) / F.sqrt(F.size("vec"))
+    return F.xxhash64(F.transform("vec", lambda x: F.floor(x / side)) if radius else F.col("vec"))
+
+
 def density_partition(pts: DataFrame, min_points: int = DBSCAN_MIN_POINTS, quantile: float = 0.05) -> DataFrame:
     """Points with their density cluster (-1: noise), the radius and the share of noise."""
     ensure_checkpoint_dir(pts.sparkSession)
     ids = pts.select("id", "vec")
     d5 = nearest(ids, ids, min_points).where(F.col("rank") == min_points).select("id", F.col("distance").alias("d"))
     eps = exact_quantiles(d5, [], ["d"], [quantile]).first()["value"]
-    edges = pairs_within(ids, ids, eps).where(F.col("id") != F.col("neighbour_id")).persist()
-    degree = edges.groupBy("id").agg((F.count("*") + 1).alias("neighbours"))
-    core = degree.where(F.col("neighbours") >= min_points).select("id")
-    core_edges = edges.join(core, "id", "left_semi").join(core.withColumnRenamed("id", "neighbour_id"),
-                                                          "neighbour_id", "left_semi")
-    reached = connected_components(core_edges.select("id", "neighbour_id")).withColumnRenamed("node", "id")
-    comps = core.join(reached, "id", "left").select("id", F.coalesce("component", "id").alias("comp"))
-    border = edges.join(core, "id", "left_anti").join(comps.withColumnRenamed("id", "neighbour_id"), "neighbour_id") \
-        .groupBy("id").agg(F.min("comp").alias("comp"))
-    assigned = comps.unionByName(border)
+    counted = ids.join(counts_within(ids, ids, eps), "id").withColumn("mark", grid_cell(eps)).checkpoint()
+    core, others = counted.where(F.col("neighbours") >= min_points), counted.where(F.col("neighbours") < min_points)
+    links = linked_marks(core, core, eps).where("mark < neighbour_mark")
+    reached = connected_components(links.select(F.col("mark").alias("id"), F.col("neighbour_mark").alias("neighbour_id")))
+    marked = core.join(reached.withColumnRenamed("node", "mark"), "mark", "left") \
+        .select("id", "mark", F.coalesce("component", "mark").alias("component")).checkpoint()
+    names = marked.groupBy("component").agg(F.min("id").alias("comp"))
+    by_mark = marked.select("mark", "component").distinct().join(names, "component").select(F.col("mark").alias("neighbour_mark"), "comp")
+    border = linked_marks(others.withColumn("mark", F.col("id")), core, eps).join(by_mark, "neighbour_mark") \
+        .groupBy(F.col("mark").alias("id")).agg(F.min("comp").alias("comp"))
+    assigned = marked.join(names, "component").select("id", "comp").unionByName(border)
     labels = pts.join(assigned, "id", "left").checkpoint()
-    edges.unpersist()
     noise_share = labels.agg(F.avg(F.col("comp").isNull().cast("double"))).first()[0]
     return labels.select(*pts.columns, F.coalesce(F.col("comp"), F.lit(-1)).alias("cluster"),
                          F.lit(eps).alias("eps"), F.lit(noise_share).alias("noise_share"),
