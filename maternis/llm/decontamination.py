@@ -33,9 +33,13 @@ def small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
+def words_of(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def shingles(text: Column, words_per_shingle: int = SHINGLE_WORDS) -> Column:
     """Hashes of all runs of words, in order; a text with fewer words is one shingle, one without words has none."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = words_of(text)
     runs = lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - words_per_shingle),
                                  lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(words_per_shingle)]))
     hashed = lambda w: F.when(F.size(w) >= words_per_shingle, runs(w)).when(F.size(w) > 0, F.array(F.xxhash64(w))) \
@@ -62,13 +66,15 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, min_similarity:
     """``doc_id``, ``text_hash``, ``item_id``, ``similarity`` and ``first_shingle`` of each item that a document contains.
 
     One row per document and item, for the most similar window.  Words are runs of
-    letters and digits in lower case.  An item with fewer than five words is one
-    shingle, found only in a document of just these words; items and texts without
-    words, or null, match nothing.  Equal rows give one result.  Other columns are
+    letters and digits in lower case.  An item of two to four words is found wherever they
+    follow each other, one of a single word only in a document of just this word; items and texts
+    without words, or null, match nothing.  Equal rows give one result.  Other columns are
     not read.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), shingles(full_text()).alias("item_hashes")) \
+    read = benchmark.select(F.col("item_id").cast("long"), shingles(full_text()).alias("item_hashes"), F.size(words_of(full_text())).alias("words")) \
         .where(F.size("item_hashes") > 0).dropDuplicates()
+    short = read.where(F.col("words").between(2, SHINGLE_WORDS - 1))
+    items = read.where(~F.col("words").between(2, SHINGLE_WORDS - 1)).drop("words")
     item_shingles = items.select("item_id", F.posexplode("item_hashes").alias("offset", "hash"))
     n_shingles = item_shingles.count()
     sized = item_shingles.join(items.select("item_id", F.size("item_hashes").alias("size")), "item_id") \
@@ -100,8 +106,19 @@ def contaminated_windows(docs: DataFrame, benchmark: DataFrame, min_similarity:
         .groupBy(*pair).agg(F.sum(F.least("weight", "item_weight")).alias("common"))
     alike = common.withColumn("similarity", F.col("common") / (F.col("size") + F.col("window_size") - F.col("common"))) \
         .where(F.col("similarity") >= min_similarity)
-    return alike.groupBy(*DOCUMENT, "item_id").agg(
+    found = alike.groupBy(*DOCUMENT, "item_id").agg(
         F.max("similarity").alias("similarity"), F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("first_shingle"))
+    for length in sorted(r["words"] for r in short.select("words").distinct().collect()):
+        found = found.union(short_items_in(texts, short.where(F.col("words") == length), length))
+    return found
+
+
+def short_items_in(texts: DataFrame, items: DataFrame, words: int) -> DataFrame:
+    """Documents that hold all ``words`` words of an item in a row."""
+    wanted = items.select("item_id", F.get("item_hashes", 0).alias("hash"))
+    return texts.select(*DOCUMENT, F.posexplode(shingles(F.col("text"), words)).alias("at", "hash")) \
+        .join(small(wanted, wanted.count()), "hash").groupBy(*DOCUMENT, "item_id") \
+        .agg(F.lit(1.0).alias("similarity"), F.min("at").alias("first_shingle"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -177,6 +177,14 @@ def test_a_shortened_benchmark_item_is_found(spark):
     assert [r["doc_id"] for r in decontamination.remove_contaminated(docs, items).collect()] == [2]
 
 
+def test_short_benchmark_items_are_found_inside_sentences(spark):
+    texts = ["a Red, green blue car", "red green blue", "green blue red", "yes it is", "yes", "red green", "Red green blue; red green blue"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "red green blue"), (2, "yes"), (3, "it is"), (4, "blue car park")], "item_id long, text string")
+    found = [(r["doc_id"], r["item_id"], r["similarity"], r["first_shingle"]) for r in decontamination.contaminated_windows(docs, items).collect()]
+    assert sorted(found) == [(0, 1, 1.0, 1), (1, 1, 1.0, 0), (3, 3, 1.0, 1), (4, 2, 1.0, 0), (6, 1, 1.0, 0)]
+
+
 def test_benchmark_items_are_found_and_clean_text_stays(spark, docs, texts):
     items = spark.createDataFrame([(1, ITEM), (2, "never seen in any of these texts at all"), (3, None), (4, "")], "item_id long, text string")
     hits = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated_windows(docs, items).collect()}
