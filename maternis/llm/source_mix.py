@@ -30,6 +30,8 @@ from maternis.llm.work import full_text, read_table, shared_folder, shuffle_part
 
 SHARDS = 24
 BLOCKS_PER_SHARD = 64
+#: Bound on what one task writes, about 128 MB of text.
+WORDS_PER_TASK = 20_000_000
 #: No source, and so no document, is read more often than this.
 MOST_PASSES = 3
 WORD = r"[^\x20\x09-\x0D]+"
@@ -156,7 +158,7 @@ def write_mix(docs: DataFrame, path: str, weigh: Callable[[int], Sequence[float]
     drawn = of_source(texts, recipe).withColumn("copy", F.explode(copies)).select("*", "copy.*") \
         .withColumn("block", F.least(F.floor(place * F.col("blocks")), F.col("blocks") - 1)).join(dealt, ["number", "block"])
     first_words = F.array_join(F.slice(F.split("text", WORD_END, -1), 1, F.col("words").cast("int")), "")
-    tasks = math.ceil(shuffle_partitions(spark) / shards)
+    tasks = math.ceil(max(shuffle_partitions(spark), sum(goals) / WORDS_PER_TASK) / shards)
     shuffled = F.xxhash64(F.lit(SEED), "pass", "key")
     drawn.select("document", F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("text")).alias("text"),
                  "words", "pass", "key", "shard") \
