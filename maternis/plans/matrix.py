@@ -19,7 +19,7 @@ from maternis.operators.quantiles import exact_quantiles
 from maternis.operators.sampling import sample_keys
 from maternis.plans.visits import visit_features
 from maternis.session import ensure_checkpoint_dir
-from maternis.sources.sinks import input_version, publish_folder, published_folder
+from maternis.sources.sinks import code_version, input_version, publish_folder, published_folder
 from maternis.tables import LANDED_SYSTEMS
 
 MEDIAN_COLUMNS = ["nu_peso", "nu_altura", "nu_imc", "nu_imc_pre_gestacional", "ganho_imc", "taxa_sifilis_gest",
@@ -113,12 +113,12 @@ def apply_matrix_model(features: DataFrame, model: MatrixModel, with_visit: bool
 
 
 def store_root(spark: SparkSession, base_dir: str, purpose: str) -> str:
-    """Folder of what is derived from the current state of the landed tables for ``purpose``."""
-    return f"{ensure_checkpoint_dir(spark)}/{purpose}/{input_version(spark, base_dir, LANDED_SYSTEMS)}"
+    """Folder of what the present code derives from the current state of the landed tables for ``purpose``."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}/{code_version()}/{input_version(spark, base_dir, LANDED_SYSTEMS)}"
 
 
 def fitted_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, MatrixModel]:
-    """Visit features and the parameters fitted on them, stored once per state of the input files."""
+    """Visit features and the parameters fitted on them, stored once per version of the code and state of the input files."""
     root = store_root(spark, base_dir, "visit-matrix")
     folder = published_folder(spark, root)
     if folder is None:

@@ -443,34 +443,6 @@ def subsample_interval(spark: SparkSession, base_dir: str, k: int = 3, draws: in
     return spark.createDataFrame(rows, "metric string, p2_5 double, p97_5 double, draws int")
 
 
-def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Indices of k-means, mixtures and Ward at K=3 and K=4 and of density clusters, ranked, with the majority choice of K."""
-    pts = component_points(spark, base_dir)
-    data = pts.withColumn("features", array_to_vector("vec")).persist()
-    ward, density = ward_partition(pts), density_partition(pts).where("cluster != -1")
-    labels = {("density", None): density.withColumn("label", F.col("cluster"))}
-    for k in (3, 4):
-        labels["kmeans", k] = labelled(pts, kmeans_best(pts, k, RESTARTS)[0])
-        labels["gaussian_mixture", k] = best_mixture(data, k, REFIT_RESTARTS, seed=3).transform(data).withColumnRenamed("prediction", "label")
-        labels["ward", k] = ward.withColumnRenamed(f"ward_k{k}", "label")
-    rows = []
-    for (name, k), points in labels.items():
-        v = indices_row(points.select("id", "vec", "label"))
-        rows.append((name, k or v["k"], v["silhouette"], v["calinski_harabasz"], v["davies_bouldin"]))
-    data.unpersist()
-    km = {r[1]: r for r in rows if r[0] == "kmeans"}
-    votes3 = sum([km[3][2] is not None and km[4][2] is not None and km[3][2] > km[4][2],
-                  km[3][3] is not None and km[4][3] is not None and km[3][3] > km[4][3],
-                  km[3][4] is not None and km[4][4] is not None and km[3][4] < km[4][4]])
-    chosen = 3 if votes3 >= 2 else 4
-    table = spark.createDataFrame(rows, "model string, k int, silhouette double, calinski_harabasz double, "
-                                        "davies_bouldin double")
-    return table.select(
-        "*", F.rank().over(Window.orderBy(F.desc_nulls_last("silhouette"))).alias("rank_silhouette"),
-        F.rank().over(Window.orderBy(F.asc_nulls_last("davies_bouldin"))).alias("rank_davies_bouldin"),
-        (F.col("k") == chosen).alias("majority_choice"))
-
-
 def centroid_label_alignment(spark: SparkSession, base_dir: str, restarts: int = RESTARTS) -> DataFrame:
     """Confusion counts and row shares between aligned fits, and the K=3 → K=4 migration table."""
     pts = component_points(spark, base_dir)

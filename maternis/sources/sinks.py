@@ -12,9 +12,12 @@ small log that is written last.  A run that stops half-way changes nothing for t
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from importlib.resources import files as package_files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +82,14 @@ def input_version(spark: SparkSession, base_dir: str, tables: Sequence[str]) ->
         [table_path(base_dir, t) for t in tables]).select("path", "length", "modificationTime")
     sums = [F.sum(F.xxhash64(F.lit(salt), "path", "length", "modificationTime").cast("decimal(38,0)")) for salt in (1, 2)]
     return files.agg(F.sha2(F.concat_ws("|", F.count("*"), *sums), 256)).first()[0][:32]
+
+
+@functools.cache
+def code_version() -> str:
+    """Digest of the code that derives stored tables, so that answers of other code are not read."""
+    digest = hashlib.sha256()
+    for part in ("functions", "operators", "plans", "sources"):
+        for file in sorted(package_files("maternis").joinpath(part).iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(f"{part}/{file.name}\n".encode() + file.read_bytes())
+    return digest.hexdigest()[:16]

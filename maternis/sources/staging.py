@@ -40,10 +40,16 @@ def read_registry(spark: SparkSession, staging_root: str) -> DataFrame:
     return spark.createDataFrame([], REGISTRY_SCHEMA)
 
 
+def last_reset(spark: SparkSession, staging_root: str, system: str) -> int | None:
+    """Time of the last reset of ``system`` in milliseconds."""
+    return read_registry(spark, staging_root).where((F.col("system") == system) & (F.col("event") == "reset")) \
+        .agg(F.max("at_ms")).first()[0]
+
+
 def registered_files(spark: SparkSession, staging_root: str, system: str) -> DataFrame:
     """Files of ``system`` loaded since its last reset: ``(source_file, batch)``."""
     events = read_registry(spark, staging_root).where(F.col("system") == system)
-    reset_ms = events.where(F.col("event") == "reset").agg(F.max("at_ms")).first()[0]
+    reset_ms = last_reset(spark, staging_root, system)
     loaded = events.where(F.col("event") == "loaded")
     if reset_ms is not None:
         loaded = loaded.where(F.col("at_ms") > reset_ms)
@@ -62,6 +68,22 @@ def reset_system(spark: SparkSession, staging_root: str, system: str) -> None:
         [(system, None, None, "reset", now)], REGISTRY_SCHEMA))
 
 
+def register_files(files: DataFrame, system: str, staging_root: str, batch: str | None) -> None:
+    """Record ``files`` (``source_file``) as loaded by ``batch``; its rows are visible from now on."""
+    now = int(time.time() * 1000)
+    _append_events(files.sparkSession, staging_root, files.select(
+        F.lit(system).alias("system"), "source_file", F.lit(batch).cast("string").alias("batch"),
+        F.lit("loaded").alias("event"), F.lit(now).cast("bigint").alias("at_ms")))
+
+
+def stage_batch(system: str, files: DataFrame, typed: DataFrame, staging_root: str, batch: str) -> None:
+    """Write the typed rows of one batch, replacing an earlier attempt, and then register its files."""
+    partition_cols = [c for c in ("ano", "file_state") if c in typed.columns]
+    typed.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols) \
+        .parquet(f"{staging_root}/{system}/batch={batch}")
+    register_files(files, system, staging_root, batch)
+
+
 def load_system(
     spark: SparkSession,
     system: str,
@@ -103,10 +125,7 @@ def load_system(
     # Cut off from the registry: a cached result would be computed anew, and empty, after the append below.
     report = raw.join(pending, "source_file", "left_semi").groupBy("source_file").agg(
         F.count("*").alias("rows")).checkpoint()
-    now = int(time.time() * 1000)
-    _append_events(spark, staging_root, pending.select(
-        F.lit(system).alias("system"), "source_file", F.lit(batch_id).alias("batch"),
-        F.lit("loaded").alias("event"), F.lit(now).cast("bigint").alias("at_ms")))
+    register_files(pending, system, staging_root, batch_id)
     pending.unpersist()
     return report
 
@@ -144,11 +163,8 @@ def register_without_loading(spark: SparkSession, staging_root: str, system: str
     """Record the landed files of ``system`` as loaded without staging them (files already loaded elsewhere)."""
     known = registered_files(spark, staging_root, system).select("source_file")
     pending = raw.select("source_file").distinct().join(known, "source_file", "left_anti").cache()
-    now = int(time.time() * 1000)
     if pending.count():
-        _append_events(spark, staging_root, pending.select(
-            F.lit(system).alias("system"), "source_file", F.lit(None).cast("string").alias("batch"),
-            F.lit("loaded").alias("event"), F.lit(now).cast("bigint").alias("at_ms")))
+        register_files(pending, system, staging_root, None)
     return pending
 
 
