@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -110,6 +111,25 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert all(sorted(r["slot"] for r in s) == list(range(len(s))) for s in shards.values())
 
 
+def test_copies_of_a_text_share_a_shard_unless_they_fill_several(spark):
+    rows = [(i, sentence(i % 2500, 10 + i % 30)) for i in range(5000)] + [(9000 + i, "copied " * 20) for i in range(2500)]
+    rows += [(None, None), (None, None), (1, "")]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, shard int").repartition(5)
+    found = byte_shards.assign_shards(docs, shards=6).collect()
+    crc = lambda text: zlib.crc32((text or "").encode())
+    size = lambda text: len((text or "").encode()) + 8
+    assert sorted(map(str, ((r["doc_id"], r["size"], r["text_crc32"]) for r in found))) == sorted(
+        str((i, size(t), crc(t))) for i, t in rows)
+    homes, sizes, slots = defaultdict(set), defaultdict(int), defaultdict(list)
+    for r in found:
+        homes[r["text_crc32"]].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+        slots[r["shard"]].append(r["slot"])
+    assert {c for c, where in homes.items() if len(where) > 1} <= {crc("copied " * 20)}
+    assert max(sizes.values()) - min(sizes.values()) < 0.07 * sum(sizes.values()) / 6
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_lines_in_many_documents_stay_only_in_the_last(docs, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     key = lambda line: line.strip(" \t\n\v\f\r").translate(lower)
