@@ -228,8 +228,9 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     distinct = work_table(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     reached = connected_components(near_links(distinct, distance)).withColumnRenamed("node", "bits").join(distinct, "bits")
     smallest = reached.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = distinct.join(reached.join(smallest, "component").select("bits", "component_id"), "bits", "left") \
-        .select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
+    # written before the join, so that Spark can split the rows of a very common fingerprint
+    groups = work_table(distinct.join(reached.join(smallest, "component").select("bits", "component_id"), "bits", "left")
+                        .select("bits", F.coalesce("component_id", "first_id").alias("component_id")), "simhash-groups")
     return prints.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 

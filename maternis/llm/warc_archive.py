@@ -113,8 +113,9 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and ``refers_to``: of equal payloads, all refer to the page with the largest id."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digested = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    repeated = digested.where(F.octet_length("payload") >= SMALLEST_REVISIT).groupBy("digest") \
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # written before the join, so that Spark can split the copies of a very common payload
+    repeated = work_table(digested.where(F.octet_length("payload") >= SMALLEST_REVISIT).groupBy("digest")
+                          .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
     return digested.join(repeated, "digest", "left").select(
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")).alias("refers_to"))
 
