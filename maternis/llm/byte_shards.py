@@ -114,13 +114,17 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
 
 
 def read_shards(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """``document``, ``shard`` and ``slot`` of all written rows; slots number a shard's rows from 0, file after file."""
+    """``document``, ``shard``, and the place of every written row: ``file_name`` and ``row``."""
     schema = StructType([StructField("document", columns), StructField("shard", IntegerType())])
-    rows = spark.read.schema(schema).parquet(path).select("*", "_metadata.file_name", F.col("_metadata.row_index").alias("row"))
+    return spark.read.schema(schema).parquet(path).select("*", "_metadata.file_name", F.col("_metadata.row_index").alias("row"))
+
+
+def with_slots(rows: DataFrame) -> DataFrame:
+    """Replace ``file_name`` and ``row`` by ``slot``, which numbers a shard's rows from 0, file after file."""
     earlier = Window.partitionBy("shard").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("shard", "file_name").agg(F.count("*").alias("n")) \
         .select("shard", "file_name", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    return rows.join(offsets, ["shard", "file_name"]).select("document", "shard", (F.col("offset") + F.col("row")).alias("slot"))
+    return rows.join(offsets, ["shard", "file_name"]).withColumn("slot", F.col("offset") + F.col("row")).drop("file_name", "row", "offset")
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -134,9 +138,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     path = shared_folder(docs.sparkSession, "shards")
     write_shards(docs, path, shards)
     text = full_text("document.text")
-    return read_shards(docs.sparkSession, path, docs.schema).select(
+    return with_slots(read_shards(docs.sparkSession, path, docs.schema).select(
         F.col("document.doc_id").cast("long").alias("doc_id"), (F.octet_length(text).cast("long") + RECORD_BYTES).alias("size"),
-        F.crc32(text).alias("text_crc32"), "shard", "slot")
+        F.crc32(text).alias("text_crc32"), "shard", "file_name", "row"))  # no text is exchanged for the join
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
