@@ -4,6 +4,10 @@ Points are packed once into blocks of rows.  Every pass over the blocks moves th
 centres of all restarts together, so twenty restarts read the data as often as the
 slowest one alone.  Starting centres are drawn as k-means++ does, each with a
 chance proportional to its squared distance from the centres drawn before it.
+
+The passes run on an RDD of packed blocks: a fit takes dozens of short passes with the
+same small function, and planning a query for each would take longer than the pass.
+Every task returns one small array, and arrays are merged in a tree.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,21 +34,18 @@ class Fit:
     seed: int
 
 
-def pack_points(points: DataFrame) -> DataFrame:
-    """Points as ``block``: up to ``BLOCK_ROWS`` rows of doubles, their dimension ``d``, and who uses them.
-
-    ``used`` holds one byte per point and sample: 1 where the sample contains the point.
-    """
+def pack_points(points: DataFrame) -> RDD:
+    """Points as pairs of arrays: up to ``BLOCK_ROWS`` rows of doubles, and which samples use each row (rows × samples)."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for start in range(0, len(pdf), BLOCK_ROWS):
                 part = pdf.iloc[start:start + BLOCK_ROWS]
                 rows, used = np.stack(part["vec"].to_numpy()), np.stack(part["samples"].to_numpy())
-                yield pd.DataFrame({"block": [rows.astype(float).tobytes()], "d": [rows.shape[1]],
-                                    "used": [used.astype(np.uint8).tobytes()]})
+                yield pd.DataFrame({"n": [len(part)], "block": [rows.astype(float).tobytes()], "used": [used.astype(np.uint8).tobytes()]})
 
     samples = F.col("samples") if "samples" in points.columns else F.array(F.lit(True))
-    return points.select("vec", samples.alias("samples")).mapInPandas(pack, "block binary, d int, used binary")
+    packed = points.select("vec", samples.alias("samples")).mapInPandas(pack, "n int, block binary, used binary").rdd
+    return packed.map(lambda r: (np.frombuffer(r["block"]).reshape(r["n"], -1), np.frombuffer(r["used"], np.uint8).reshape(r["n"], -1)))
 
 
 def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -51,7 +53,7 @@ def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(flat, 0.0)
 
 
-def draw_centres(blocks: DataFrame, d: int, drawn: np.ndarray, seeds: Sequence[int], sample: np.ndarray) -> np.ndarray:
+def draw_centres(blocks: RDD, drawn: np.ndarray, seeds: Sequence[int], sample: np.ndarray) -> np.ndarray:
     """One more starting centre per restart; ``drawn`` holds those before it (restarts × so far × d).
 
     The point with the smallest exponential variate divided by its weight is a draw by weight,
@@ -59,50 +61,41 @@ def draw_centres(blocks: DataFrame, d: int, drawn: np.ndarray, seeds: Sequence[i
     """
     step = drawn.shape[1]
 
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for raw, flags in zip(pdf["block"], pdf["used"]):
-                x, content = np.frombuffer(raw).reshape(-1, d), zlib.crc32(raw)
-                used = np.frombuffer(flags, np.uint8).reshape(len(x), -1)
-                found = []
-                for r, seed in enumerate(seeds):
-                    weight = squared_distances(x, drawn[r]).min(axis=1) if step else np.ones(len(x))
-                    weight = weight * used[:, sample[r]]
-                    chance = np.random.default_rng([content, step, seed]).exponential(size=len(x))
-                    race = np.divide(chance, weight, out=np.full(len(x), np.inf), where=weight > 0)
-                    first = race.argmin()
-                    found.append((r, race[first], x[first].tolist()))
-                yield pd.DataFrame(found, columns=["restart", "race", "point"])
-
-    winners = blocks.mapInPandas(draw, "restart int, race double, point array<double>").groupBy("restart").agg(
-        F.min_by("point", "race").alias("point")).collect()
-    new = np.array([r["point"] for r in sorted(winners, key=lambda r: r["restart"])])
-    return np.concatenate([drawn, new[:, None]], axis=1)
-
-
-def assignment_sums(blocks: DataFrame, centres: np.ndarray, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def draw(part: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        for x, used in part:
+            content = zlib.crc32(x.tobytes())
+            found = []
+            for r, seed in enumerate(seeds):
+                weight = squared_distances(x, drawn[r]).min(axis=1) if step else np.ones(len(x))
+                weight = weight * used[:, sample[r]]
+                chance = np.random.default_rng([content, step, seed]).exponential(size=len(x))
+                race = np.divide(chance, weight, out=np.full(len(x), np.inf), where=weight > 0)
+                first = race.argmin()
+                found.append([race[first], *x[first]])
+            yield np.array(found)
+
+    winners = blocks.mapPartitions(draw).treeReduce(lambda a, b: np.where(b[:, :1] < a[:, :1], b, a))
+    return np.concatenate([drawn, winners[:, None, 1:]], axis=1)
+
+
+def assignment_sums(blocks: RDD, centres: np.ndarray, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Points, squared distance and vector sum of each centre's nearest points, for all restarts."""
     restarts, k, d = centres.shape
     flat = centres.reshape(-1, d)
-    names = ["n", "cost", *[f"s{i}" for i in range(d)]]
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(flat), len(names)))
-        for pdf in batches:
-            for raw, flags in zip(pdf["block"], pdf["used"]):
-                x = np.frombuffer(raw).reshape(-1, d)
-                used = np.frombuffer(flags, np.uint8).reshape(len(x), -1)[:, sample].astype(float)
-                distance = squared_distances(x, flat).reshape(len(x), restarts, k)
-                member = np.zeros_like(distance)
-                np.put_along_axis(member, distance.argmin(axis=2)[..., None], used[..., None], axis=2)
-                cost = (member * distance).sum(axis=0).reshape(-1)
-                member = member.reshape(len(x), -1)
-                total += np.column_stack([member.sum(axis=0), cost, member.T @ x])
-        yield pd.DataFrame(total, columns=names).assign(centre=range(len(flat)))
-
-    schema = ", ".join(f"{c} double" for c in names) + ", centre int"
-    sums = blocks.mapInPandas(add, schema).groupBy("centre").agg(*[F.sum(c).alias(c) for c in names]).collect()
-    table = np.array([[r[c] for c in names] for r in sorted(sums, key=lambda r: r["centre"])])
+    def add(part: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        total = np.zeros((len(flat), d + 2))
+        for x, flags in part:
+            used = flags[:, sample].astype(float)
+            distance = squared_distances(x, flat).reshape(len(x), restarts, k)
+            member = np.zeros_like(distance)
+            np.put_along_axis(member, distance.argmin(axis=2)[..., None], used[..., None], axis=2)
+            cost = (member * distance).sum(axis=0).reshape(-1)
+            member = member.reshape(len(x), -1)
+            total += np.column_stack([member.sum(axis=0), cost, member.T @ x])
+        yield total
+
+    table = blocks.mapPartitions(add).treeReduce(np.add)
     return (table[:, 0].reshape(restarts, k), table[:, 1].reshape(restarts, k).sum(axis=1),
             table[:, 2:].reshape(restarts, k, d))
 
@@ -117,23 +110,24 @@ def fit_restarts(points: DataFrame, k: int | Sequence[int], seeds: Sequence[int]
     A fit ends when its centres hardly move (``MOVE_TOLERANCE``), or after ``max_iter`` passes.
     With fewer distinct points than ``k``, some centres coincide.
     """
-    blocks = pack_points(points).persist()
-    first = blocks.select("d").first()
-    if first is None:
+    blocks = pack_points(points).persist(StorageLevel.MEMORY_AND_DISK)
+    first = blocks.take(1)
+    if not first:
         blocks.unpersist()
         return []
+    d = first[0][0].shape[1]
     sample = np.array(samples if samples is not None else [0] * len(seeds))
-    centres = np.zeros((len(seeds), 0, first["d"]))
+    centres = np.zeros((len(seeds), 0, d))
     clusters = np.array([k] * len(seeds) if isinstance(k, int) else k)
     for step in range(clusters.max()):
-        centres = draw_centres(blocks, first["d"], centres, seeds, sample)
+        centres = draw_centres(blocks, centres, seeds, sample)
         centres[clusters <= step, step] = NOWHERE
     fits: list[Fit | None] = [None] * len(seeds)
     active = np.arange(len(seeds))
     for passes in range(1, max_iter + 1):
         n, cost, sums = assignment_sums(blocks, centres[active], sample[active])
         moved = np.where(n[..., None] > 0, sums / np.maximum(n, 1)[..., None], centres[active])
-        variance = cost / np.maximum(n.sum(axis=1), 1) / first["d"]
+        variance = cost / np.maximum(n.sum(axis=1), 1) / d
         done = ((moved - centres[active]) ** 2).sum(axis=(1, 2)) <= MOVE_TOLERANCE * variance
         if passes == max_iter:
             done[:] = True
