@@ -29,6 +29,7 @@ from itertools import groupby
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -185,14 +186,33 @@ def write_index(captures: DataFrame, folder: str) -> str:
 
 
 def find_captures(urls: DataFrame, folder: str, directory: str) -> DataFrame:
-    """``file``, ``offset`` and ``length`` of all captures of the distinct URLs in the column ``url``."""
+    """``file``, ``offset`` and ``length`` of all captures of the distinct URLs in the column ``url``.
+
+    Keys are looked up in order, so a task reads only the part of the block directory around its own keys.
+    """
+    # one row per file of the directory: the range of keys it covers
+    parts = urls.sparkSession.read.parquet(directory).groupBy(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("part")) \
+        .agg(F.min("first").alias("first"), F.max("last").alias("last")).collect()
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"key": pa.array([url_key(u) for u in batch["url"].to_pylist()], pa.string())})
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(directory)
-        known = pq.read_table(path, filesystem=system).sort_by([("first", "ascending"), ("last", "ascending")]).to_pydict()
         for batch in batches:
+            wanted = batch["key"].to_pylist()
+            if not wanted:
+                continue
+            low, high = wanted[0], wanted[-1]
+            around = (pc.field("last") >= low) & (pc.field("first") <= high)
+            near = [pq.read_table(f"{path}/{p['part']}", filesystem=system, filters=around)
+                    for p in parts if p["first"] <= high and p["last"] >= low]
+            if not near:
+                continue
+            known = pa.concat_tables(near).sort_by([("first", "ascending"), ("last", "ascending")]).to_pydict()
             rows = []
-            for key in {url_key(u) for u in batch["url"].to_pylist()}:
+            for key in wanted:
                 for i in range(bisect_left(known["last"], key), bisect_right(known["first"], key)):
                     rows.append({"key": key} | {c: known[c][i] for c in ("file", "offset", "length")})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
@@ -211,7 +231,8 @@ def find_captures(urls: DataFrame, folder: str, directory: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(hits, schema=places)
 
     place = ["file", "offset", "length"]
-    return urls.select("url").distinct().mapInArrow(blocks, "key string, file string, offset long, length long").distinct() \
+    ordered = urls.select("url").mapInArrow(keys, "key string").distinct().repartitionByRange("key").sortWithinPartitions("key")
+    return ordered.mapInArrow(blocks, "key string, file string, offset long, length long").distinct() \
         .repartition(*place).sortWithinPartitions(*place).mapInArrow(captures, "file string, offset long, length long")
 
 
