@@ -25,8 +25,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines out that many documents repeat."""
-    return line_dedup.deduplicate_lines(docs).select("document.*", F.col("text").alias("kept_text")) \
-        .withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return line_dedup.deduplicate_lines(docs).select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
