@@ -242,7 +242,7 @@ def one_of_each_group(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, d
     id are told apart by a hash of all columns.  Of equal rows one stays.
     """
     row_hash = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])  # the hash alone skips nulls
-    rows = docs.withColumn("row_hash", row_hash)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"), row_hash.alias("row_hash"))
     prints = work_table(fingerprints(rows, words_per_shingle, keep=["row_hash"]), "simhash-rows")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash")).alias("first")
     distinct = work_table(prints.groupBy("bits").agg(first), "simhash-distinct")
@@ -250,7 +250,7 @@ def one_of_each_group(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, d
     kept = distinct.join(reached, "bits", "left").groupBy(F.coalesce("component", "bits")).agg(F.min("first").alias("first")) \
         .select(F.col("first.doc_id").alias("kept_id"), F.col("first.row_hash").alias("kept_hash"))
     same = (F.col("row_hash") == F.col("kept_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id"))
-    return rows.join(kept, same, "left_semi").select(docs.columns).distinct()
+    return rows.join(kept, same, "left_semi").select("document.*").distinct()
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
