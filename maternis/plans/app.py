@@ -238,10 +238,10 @@ def build_scoring_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- writes
 
 def insert_accepted_users(spark: SparkSession, base_dir: str, users_path: str, rejected_path: str) -> int:
-    """Insert accepted accounts (once per user) and replace the table of rejected registrations."""
-    from maternis.sources.sinks import append_new_keys, replace_table
+    """Insert accepted accounts (once per user) and rejected registrations (once per submission)."""
+    from maternis.sources.sinks import append_new_keys
     decisions = register_users(spark, base_dir)
-    replace_table(decisions.where(~F.col("accepted")), rejected_path)
+    append_new_keys(decisions.where(~F.col("accepted")), rejected_path, ["submission_id"])
     return append_new_keys(decisions.where("accepted").select("user_id", "email", "submission_id"), users_path,
                            ["user_id"])
 
@@ -254,7 +254,7 @@ def append_new_pregnancies(spark: SparkSession, base_dir: str, pregnancies_path:
 
 def write_locations(spark: SparkSession, base_dir: str, locations_path: str, rejected_path: str) -> int:
     """Found locations (one per user) go to the location table; malformed and unknown codes are reported."""
-    from maternis.sources.sinks import append_new_keys, replace_table
+    from maternis.sources.sinks import append_new_keys
     located = resolve_user_locations(spark, base_dir)
-    replace_table(located.where(F.col("status") != "found"), rejected_path)
+    append_new_keys(located.where(F.col("status") != "found"), rejected_path, ["user_id"])
     return append_new_keys(located.where(F.col("status") == "found"), locations_path, ["user_id"])

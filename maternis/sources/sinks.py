@@ -1,9 +1,9 @@
-"""Table writes used by the jobs: insert-only appends keyed by identifiers, and whole-table replaces.
+"""Table writes used by the jobs: insert-only appends keyed by identifiers, and new versions of whole tables.
 
 ``append_new_keys`` is idempotent: rows whose key already exists in the
 target are left out, so rerunning a job with the same input appends nothing.
 Jobs whose result is recomputed from their full inputs (profiles, current
-states, risk tables) replace their target as a whole instead.
+states, risk tables) publish a new version of their target instead.
 
 ``publish_tables`` replaces a set of tables at once without deleting anything:
 each version gets a folder of its own, and readers follow the newest entry of a
@@ -41,14 +41,6 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str]) -> int:
     return appended
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` as a whole with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 VERSION_SCHEMA = "folder string, published_ns bigint"
 
 
