@@ -150,7 +150,7 @@ def first_decisions(decided: DataFrame, decisions: DataFrame, memory: str, batch
     return fresh
 
 
-def run_triage(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int = 1) -> str:
+def run_triage(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int | None = None) -> str:
     folder = _folder(spark, "triage", out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:

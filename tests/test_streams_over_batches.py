@@ -3,6 +3,7 @@
 All events are made up for these tests.
 """
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -76,6 +77,19 @@ def test_redeliveries_are_never_decided_twice(spark, feed, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/remembered/slot=1").count() <= 4  # a is forgotten by now
 
 
+def batches_done(out: str) -> int:
+    return sum(name.isdigit() for name in os.listdir(f"{out}/checkpoint/commits"))
+
+
+def test_small_files_of_requests_share_a_batch(spark, feed, tmp_path):
+    for i in range(3):
+        feed("score_requests", [request(f"r{i}", i, message=i), request("again", 0, 1 + i, 10 + i)])
+    jobs.run_triage(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert batches_done(f"{tmp_path}/out") == 1
+    found = {r["correlation_id"]: (r["message_id"], r["deliveries"]) for r in jobs.read_triage(spark, f"{tmp_path}/out").collect()}
+    assert found == {"r0": (0, 1), "r1": (1, 1), "r2": (2, 1), "again": (10, 3)}
+
+
 def test_sliding_windows_keep_late_rows(spark, feed, tmp_path):
     hour = 3600
     checkin = lambda hours, cluster=1: {"checkin_id": "c", "response_date": at(hours * hour), "cluster_id": cluster}
