@@ -121,6 +121,18 @@ def test_minibatch_centres_count_every_row_once(spark, tmp_path):
     assert centres() == [([pytest.approx(53.0), 0.0], 40.0)] == centres()
 
 
+def test_minibatches_of_one_file_move_centres_in_turn(spark, tmp_path):
+    """A file of several batches needs one trigger, and its rows still count in batches."""
+    size = model_streams.BATCH_ROWS
+    spark.range(2 * size + 10).select("id", F.array(F.col("id") % 2 * 100.0, F.lit(1.0)).alias("vec")).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    model_streams.fit_stream(spark, str(tmp_path), ks=(1, 2))
+    assert batches_done(str(tmp_path)) == 1
+    log = read_log(spark, f"{tmp_path}/centres", model_streams.CENTRES).collect()
+    assert {r["batches"] for r in log} == {3}
+    assert [(r["vec"], r["seen"]) for r in log if r["k"] == 1] == [([pytest.approx(50.0), pytest.approx(1.0)], 2.0 * size + 10)]
+    assert sum(r["seen"] for r in log if r["k"] == 2) == 2 * size + 10
+
+
 def test_every_scored_user_has_a_history(spark, sf001, tmp_path):
     model_streams.run_score_requests(spark, sf001, str(tmp_path))
     read = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
