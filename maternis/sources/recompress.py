@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REPORT = "system string, rows bigint, bytes_before bigint, bytes_after bigint, saved_pct double, unchanged boolean"
+TASK_ROWS = 1_000_000
 
 
 def data_bytes(spark: SparkSession, path: str) -> int:
@@ -16,10 +18,20 @@ def data_bytes(spark: SparkSession, path: str) -> int:
     return files.agg(F.sum("length")).first()[0] or 0
 
 
-def same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two datasets have the same columns, types and rows, each row equally often."""
+def same_rows(one: DataFrame, other: DataFrame, task_rows: int = TASK_ROWS) -> bool:
+    """Whether two datasets have the same columns, types and rows, each row equally often.
+
+    Rows are dealt out by their content before they are counted, so that a task holds about ``task_rows`` of them
+    however large the files are.
+    """
     plain = lambda df: [(f.name, f.dataType) for f in df.schema]
-    return plain(one) == plain(other) and one.count() == other.count() and one.exceptAll(other).isEmpty()
+    rows = one.count()
+    if plain(one) != plain(other) or rows != other.count():
+        return False
+    both = one.withColumn("surplus of rows", F.lit(1)).union(other.withColumn("surplus of rows", F.lit(-1)))
+    columns = [F.col(f"`{c}`") for c in one.columns]
+    dealt = both.repartition(max(1, math.ceil(2 * rows / task_rows)), *columns)
+    return dealt.groupBy(*columns).agg(F.sum("surplus of rows").alias("surplus of rows")).where("`surplus of rows` != 0").isEmpty()
 
 
 def recompress(spark: SparkSession, before: str, after: str) -> tuple[int, int, int, bool]:
