@@ -123,3 +123,10 @@ def test_bucketed_quantiles_match_numpy(spark):
     for r in got:
         xs = pdf[pdf.g == r.g].x.to_numpy()
         assert abs(r.value - np.percentile(xs, 100 * r.prob)) < 1e-9
+
+
+def test_product_distances_keep_near_points_apart():
+    from maternis.operators.pairwise import euclidean, product_distances
+    far = np.random.default_rng(1).normal(size=(40, 16)) + 1000
+    points = np.concatenate([far, far + 1e-6, far])
+    np.testing.assert_allclose(product_distances(points, points), euclidean(points, points), rtol=1e-10)
