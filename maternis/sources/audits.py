@@ -13,6 +13,7 @@ from maternis.functions.codes import file_part, file_parses, municipality_code,
 from maternis.operators.ordering import latest_per_key
 from maternis.operators.pairwise import nearest
 from maternis.plans.reports import HOSPITAL_UNIT_TYPES
+from maternis.session import ensure_checkpoint_dir
 from maternis.sources.landing import land_facilities
 from maternis.tables import LANDED_SYSTEMS, read_table
 
@@ -151,7 +152,8 @@ def nearest_obstetric_facility(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.col("raw_unit_type").isin(*HOSPITAL_UNIT_TYPES) & (F.col("qt_leito_obs") > 0), F.lit(False))
         .alias("obstetric"))
     # Numeric ids for the pairwise operator: the facility code is a digit string.
-    keyed = located.withColumn("id", F.xxhash64("cnes"))
+    ensure_checkpoint_dir(spark)
+    keyed = located.withColumn("id", F.xxhash64("cnes")).checkpoint()  # read many times by the search
     ids = keyed.select("id", "cnes")
     best = nearest(keyed.where(~F.col("obstetric")).select("id", "vec"),
                    keyed.where(F.col("obstetric")).select("id", "vec", F.col("cnes").alias("tie")), 1,
