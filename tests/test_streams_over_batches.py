@@ -90,6 +90,16 @@ def test_small_files_of_requests_share_a_batch(spark, feed, tmp_path):
     assert found == {"r0": (0, 1), "r1": (1, 1), "r2": (2, 1), "again": (10, 3)}
 
 
+def test_small_files_of_replies_share_a_batch(spark, feed, tmp_path):
+    for i in range(3):
+        feed("score_requests", [request(f"r{i}", i)])
+        feed("score_replies", [{"correlation_id": f"r{i}", "replied_at": at(i + 8 * i), "outcome": "scored"}])
+    jobs.run_reply_timeouts(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert batches_done(f"{tmp_path}/out") == 1
+    found = {r["correlation_id"]: r["status"] for r in jobs.read_reply_timeouts(spark, f"{tmp_path}/out").collect()}
+    assert found == {"r0": "answered", "r1": "answered", "r2": "timeout"}
+
+
 def test_sliding_windows_keep_late_rows(spark, feed, tmp_path):
     hour = 3600
     checkin = lambda hours, cluster=1: {"checkin_id": "c", "response_date": at(hours * hour), "cluster_id": cluster}
