@@ -100,6 +100,14 @@ def test_small_files_of_replies_share_a_batch(spark, feed, tmp_path):
     assert found == {"r0": "answered", "r1": "answered", "r2": "timeout"}
 
 
+def test_small_files_of_checkins_share_a_batch(spark, feed, tmp_path):
+    for hours, cluster in ((2, 1), (3, 2), (1, 0)):
+        feed("checkins", [{"checkin_id": f"c{hours}", "pregnancy_id": "p", "response_date": at(hours * 3600), "cluster_id": cluster}])
+    jobs.run_pregnancy_state(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert batches_done(f"{tmp_path}/out") == 1
+    assert [r["current_cluster_id"] for r in jobs.read_pregnancy_state(spark, f"{tmp_path}/out").collect()] == [2]
+
+
 def test_sliding_windows_keep_late_rows(spark, feed, tmp_path):
     hour = 3600
     checkin = lambda hours, cluster=1: {"checkin_id": "c", "response_date": at(hours * hour), "cluster_id": cluster}
