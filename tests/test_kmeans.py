@@ -1,9 +1,11 @@
 """K-means with shared passes against plain NumPy, on small rows built here."""
 
 import numpy as np
+import pytest
+from pyspark import RDD
 
-from maternis.operators.kmeans import fit_restarts
-from maternis.plans.research import _align, cut_tree, ward_merges
+from maternis.operators.kmeans import fit_indices, fit_restarts
+from maternis.plans.research import _align, cut_tree, indices_row, labelled, ward_merges
 from maternis.plans.vectors import validity_of
 
 
@@ -69,3 +71,18 @@ def test_labels_are_matched_by_total_distance():
     centres = np.array([[float(i)] for i in range(10)])
     order = np.random.default_rng(1).permutation(10)
     assert _align(centres, centres[order] + 0.1) == dict(enumerate(order))
+
+
+def test_indices_of_many_fits_take_three_passes(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(m, 1, (60, 3)) for m in (0, 3, 9)])
+    flags = rng.random((len(x), 2)) < 0.8
+    points = spark.createDataFrame([(i, v.tolist(), f.tolist()) for i, (v, f) in enumerate(zip(x, flags))], "id long, vec array<double>, samples array<boolean>")
+    sets = [x[[0, 70, 130]], x[[1, 2]], x[[5, 80, 140, 150]]]
+    passes, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *a, **k: passes.append(1) or reduce(*a, **k))
+    found = fit_indices(points, sets, [0, 1, 1])
+    assert len(passes) == 3
+    for centres, sample, indices in zip(sets, (0, 1, 1), found):
+        expected = indices_row(labelled(points.where(f"samples[{sample}]"), centres))
+        assert indices == pytest.approx(expected, rel=1e-9)
