@@ -133,6 +133,7 @@ def first_decisions(decided: DataFrame, decisions: DataFrame, memory: str, batch
     can repeat a forgotten request, and only then are all decisions read.
     """
     spark = decided.sparkSession
+    decided = decided.persist()     # judging the bodies costs far more than what follows
     known = read_carried(spark, memory, "correlation_id string, seen_at timestamp", batch_id)
     horizon = known.agg(F.max("seen_at") - F.expr(f"INTERVAL {remembered}")).first()[0]
     fresh = decided.join(known, "correlation_id", "left_anti")
@@ -147,6 +148,8 @@ def first_decisions(decided: DataFrame, decisions: DataFrame, memory: str, batch
     newest = seen.agg(F.max("seen_at")).first()[0]
     write_carried(seen.where(F.col("seen_at") >= F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {remembered}")), memory, batch_id)
     seen.unpersist()
+    fresh.count()   # from here on it is kept without the batch's decisions
+    decided.unpersist()
     return fresh
 
 

@@ -77,6 +77,21 @@ def test_redeliveries_are_never_decided_twice(spark, feed, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/remembered/slot=1").count() <= 4  # a is forgotten by now
 
 
+def test_a_batch_is_judged_once(spark, tmp_path):
+    judged = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def judge(received):
+        judged.add(1)
+        return received
+
+    rows = spark.createDataFrame([("a", at(0), at(1)), ("b", at(2), at(3))], "correlation_id string, published_at timestamp, received_at timestamp")
+    fresh = jobs.first_decisions(rows.withColumn("received_at", judge("received_at")), rows.limit(0), f"{tmp_path}/memory", 0)
+    assert {r["correlation_id"] for r in fresh.collect()} == {"a", "b"} and fresh.count() == 2
+    assert judged.value == 2
+    fresh.unpersist()
+
+
 def batches_done(out: str) -> int:
     return sum(name.isdigit() for name in os.listdir(f"{out}/checkpoint/commits"))
 
