@@ -130,3 +130,13 @@ def test_product_distances_keep_near_points_apart():
     far = np.random.default_rng(1).normal(size=(40, 16)) + 1000
     points = np.concatenate([far, far + 1e-6, far])
     np.testing.assert_allclose(product_distances(points, points), euclidean(points, points), rtol=1e-10)
+
+
+def test_distances_of_slices_share_one_factor():
+    from maternis.operators.pairwise import euclidean, product_distances, right_factor
+    points = np.random.default_rng(4).normal(0, 1, (300, 8))
+    points[:20] = points[20:40] + 1e-7
+    factor = right_factor(points)
+    for start in range(0, 300, 64):
+        part = points[start:start + 64]
+        np.testing.assert_allclose(product_distances(part, points, factor), euclidean(part, points), rtol=1e-10)
