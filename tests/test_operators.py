@@ -140,3 +140,16 @@ def test_distances_of_slices_share_one_factor():
     for start in range(0, 300, 64):
         part = points[start:start + 64]
         np.testing.assert_allclose(product_distances(part, points, factor), euclidean(part, points), rtol=1e-10)
+
+
+def test_candidates_of_nearest_points_are_few_and_complete():
+    from maternis.operators.pairwise import kth_bound, true_cells
+    distances = np.random.default_rng(3).uniform(0, 1, (50, 1003))
+    distances[0] = 0.5
+    distances[1, :996] = np.inf
+    for k in (1, 5, 70):
+        bound = kth_bound(distances, k)
+        assert (bound >= np.sort(distances, axis=1)[:, k - 1]).all()
+        assert ((distances[2:] <= bound[2:, None]).sum(axis=1) < (4 * k + 20 if k < 62 else k + 1)).all()
+    cells = distances < 0.3
+    np.testing.assert_array_equal(true_cells(cells), np.nonzero(cells))
