@@ -153,3 +153,19 @@ def test_candidates_of_nearest_points_are_few_and_complete():
         assert ((distances[2:] <= bound[2:, None]).sum(axis=1) < (4 * k + 20 if k < 62 else k + 1)).all()
     cells = distances < 0.3
     np.testing.assert_array_equal(true_cells(cells), np.nonzero(cells))
+
+
+def test_distance_sums_within_one_set_measure_each_pair_of_blocks_once(spark):
+    rng = np.random.default_rng(3)
+    pts, labels = rng.normal(size=(300, 5)), rng.integers(0, 40, 300)
+    pts[10:30] = pts[10]
+    df = spark.createDataFrame([(i, p.tolist(), int(l)) for i, (p, l) in enumerate(zip(pts, labels))], "id long, vec array<double>, label int")
+    found = distance_sums_by_label(df, df, block_rows=50)
+    full = np.sqrt(((pts[:, None] - pts) ** 2).sum(-1))
+    sums = found.toPandas().set_index(["id", "label"])["dsum"]
+    assert len(sums) == 300 * len(set(labels))
+    assert all(abs(sums[i, l] - full[i][labels == l].sum()) < 1e-9 for i in range(300) for l in set(labels))
+    # Points are packed before they are copied for other blocks, and 6 blocks have 21 pairs.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert copied and not any("vec#" in line for line in copied) and "RepartitionByExpression [lb" in plan and ", 21" in plan
