@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from maternis.plans import erasure, reports, stored
-from maternis.sources import keyed, landing, staging
+from maternis.sources import keyed, landing, sinks, staging
 from maternis.tables import read_table
 
 LANDINGS = {"procedures": reports.land_procedures, "notifications": reports.land_notifications, "maternal_deaths": reports.land_maternal_deaths,
@@ -91,3 +91,10 @@ def test_erasure_leaves_no_record_and_all_others(spark, table_dirs, tmp_path):
         assert after.exceptAll(before).isEmpty()
         if "user_id" in after.columns:
             assert after.join(people, "user_id", "left_semi").isEmpty()
+
+
+def test_tasks_share_a_stored_table_that_one_task_wrote(spark, tmp_path):
+    folder = sinks.publish_tables(spark, str(tmp_path), {"rows": spark.range(600_000).selectExpr("id", "id % 7 AS few").coalesce(1)})
+    stored = spark.read.parquet(f"{folder}/rows")
+    sizes = [r["count"] for r in stored.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) <= 300_000
