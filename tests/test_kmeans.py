@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from maternis.operators.kmeans import fit_indices, fit_restarts
+from maternis.operators.kmeans import fit_indices, fit_restarts, pack_points
 from maternis.plans.research import _align, cut_tree, indices_row, labelled, ward_merges
 from maternis.plans.vectors import validity_of
+from maternis.sources.sinks import publish_tables
 
 
 def blobs(spark, sizes=(60, 90, 30)):
@@ -86,3 +87,10 @@ def test_indices_of_many_fits_take_three_passes(spark, monkeypatch):
     for centres, sample, indices in zip(sets, (0, 1, 1), found):
         expected = indices_row(labelled(points.where(f"samples[{sample}]"), centres))
         assert indices == pytest.approx(expected, rel=1e-9)
+
+
+def test_tasks_share_the_points_of_a_stored_table(spark, tmp_path):
+    points = spark.range(600_000).selectExpr("array(double(id), double(id % 7)) AS vec").coalesce(1)
+    folder = publish_tables(spark, str(tmp_path), {"points": points})
+    rows = pack_points(spark.read.parquet(f"{folder}/points")).map(lambda block: len(block[0])).glom().map(sum).collect()
+    assert sum(rows) == 600_000 and max(rows) <= 300_000
