@@ -36,7 +36,7 @@ LENGTH = 200
 ANCHOR = 32
 #: Distinct runs with one anchor that are sorted together.
 SLICE = 10_000
-#: Suffixes sorted, and windows compared byte by byte, at once.
+#: Suffixes sorted, and windows compared, at once.
 SUFFIXES_AT_ONCE = 400_000
 WINDOWS_AT_ONCE = 50_000
 MULTIPLIER = 0x5851F42D4C957F2D
@@ -60,6 +60,10 @@ class PrefixHashes:
     def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         return (self.sums[start + length] - self.sums[start]) * self.inverse[start]
 
+    def of_all(self, length: int) -> np.ndarray:
+        """Hashes of all parts of one length, in order of their start."""
+        return (self.sums[length:] - self.sums[:-length]) * self.inverse[:len(self.sums) - length]
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
@@ -70,7 +74,7 @@ def anchored_runs(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR)
     """Runs of windows with one anchor: hashes of anchor and of covered bytes, first window, windows, anchor's offset."""
     n_windows = len(data) - length + 1
     hashes = PrefixHashes(data)
-    pieces = mixed(hashes.of(np.arange(len(data) - anchor + 1), anchor))
+    pieces = mixed(hashes.of_all(anchor))
     span = length - anchor + 1
     starts = []
     for base in range(0, n_windows, int(PLACES) // 2):  # places fit into the low bits
@@ -82,7 +86,7 @@ def anchored_runs(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR)
         n = len(here) - span + 1
         starts.append(base + (np.minimum(behind[:n], ahead[span - 1:span - 1 + n]) & PLACES).astype(np.int64))
     place = np.concatenate(starts)
-    first = np.flatnonzero(np.diff(place, prepend=-1))
+    first = np.r_[0, np.flatnonzero(place[1:] != place[:-1]) + 1]
     count = np.diff(first, append=n_windows)
     lead = place[first] - first
     whole = mixed(hashes.of(first, count - 1 + length) ^ (lead.astype(np.uint64) << np.uint64(32)))
@@ -124,15 +128,23 @@ class SuffixSorter:
             same += np.where(self.hashes.of(a + same, fits) == self.hashes.of(b + same, fits), fits, 0)
         return same
 
-    def before(self, a: np.ndarray, b: np.ndarray, or_same: np.ndarray) -> np.ndarray:
-        same = self.common(a, b)
-        return np.where(same == self.length, or_same, self.data[a + same] < self.data[b + same])
+    def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self.hashes.of(a, self.length) == self.hashes.of(b, self.length)
 
-    def sort(self, suffixes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        """Merge sort within groups, all merges of one level at once; ``groups`` is in order."""
+    def before(self, a: np.ndarray, b: np.ndarray, or_same: np.ndarray) -> np.ndarray:
+        first = or_same.copy()
+        for start in range(0, len(a), WINDOWS_AT_ONCE):
+            differ = start + np.flatnonzero(~self.equal(a[start:start + WINDOWS_AT_ONCE], b[start:start + WINDOWS_AT_ONCE]))
+            one, other = a[differ], b[differ]
+            same = self.common(one, other)
+            first[differ] = self.data[one + same] < self.data[other + same]
+        return first
+
+    def sort(self, suffixes: np.ndarray, groups: np.ndarray, least: int = 2) -> np.ndarray:
+        """Merge sort within groups of at least ``least``, all merges of one level at once; ``groups`` is in order."""
         start = np.flatnonzero(np.diff(groups, prepend=-1))
         size = np.diff(start, append=len(groups))
-        base, size = np.repeat(start, size), np.repeat(size, size)
+        base, size = np.repeat(start, size), np.repeat(np.where(size < least, 0, size), size)
         suffixes, run = suffixes.copy(), 1
         while len(active := np.flatnonzero(size > run)):
             at = active - base[active]
@@ -152,9 +164,9 @@ class SuffixSorter:
 
     def repeated(self, suffixes: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """Starts, among ``suffixes``, of strings of ``length`` bytes that occur twice in their group."""
-        order = self.sort(suffixes, groups)
+        order = self.sort(suffixes, groups, least=3)  # two suffixes are neighbours in any order
         near = np.flatnonzero(groups[1:] == groups[:-1])
-        near = near[self.common(order[near], order[near + 1]) == self.length]
+        near = near[self.equal(order[near], order[near + 1])]
         windows = np.lib.stride_tricks.sliding_window_view(self.data, self.length)
         sure = [near[i:i + WINDOWS_AT_ONCE][(windows[order[part]] == windows[order[part + 1]]).all(1)]
                 for i in range(0, len(near), WINDOWS_AT_ONCE) for part in [near[i:i + WINDOWS_AT_ONCE]]]

@@ -160,6 +160,20 @@ def test_repeated_substrings_equal_brute_force(docs, texts, slice_size, monkeypa
         assert found[i]["n_spans"] == (np.diff(covered.astype(int), prepend=0) == 1).sum()
 
 
+def test_pairs_of_suffixes_are_compared_without_sorting(monkeypatch):
+    rng, before, compared = random.Random(8), substring_dedup.SuffixSorter.before, []
+    monkeypatch.setattr(substring_dedup.SuffixSorter, "before", lambda self, a, b, or_same: compared.append(len(a)) or before(self, a, b, or_same))
+    data = np.frombuffer(bytes(rng.choice(b"ab") for _ in range(3000)), np.uint8)  # made up, so that short strings repeat often
+    for groups in (np.repeat(np.arange(1450), 2), np.sort(np.array([rng.randrange(900) for _ in range(2900)]))):
+        assert not compared
+        starts = np.array(rng.sample(range(2900), 2900))
+        string = lambda i: (groups[i], data[starts[i]:starts[i] + 6].tobytes())
+        seen = Counter(map(string, range(2900)))
+        found = substring_dedup.SuffixSorter(data, 6).repeated(starts, groups)
+        assert found.tolist() == sorted(starts[i] for i in range(2900) if seen[string(i)] > 1)
+    assert compared
+
+
 def test_groups_connect_all_fingerprints_within_the_distance(docs, texts):
     bits = {i: simhash_groups.simhash(t or "") & 2**64 - 1 for i, t in texts}
     group = {i: i for i in bits}
